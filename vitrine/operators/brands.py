@@ -1,9 +1,7 @@
 """Brand visibility: which latest-snapshot videos mention which catalogue brands, and by whom.
 
 A brand matches when its folded name occurs in the folded title and description
-as a plain substring. The catalogue is shipped to every task when its size is
-checked to be small; a larger catalogue is matched through an equi-join on the
-first characters of each name, which never pairs every video with every brand.
+as a plain substring (see ``matching`` for how the catalogue is joined).
 """
 
 from __future__ import annotations
@@ -13,11 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.ranking import global_position, group_position
 from vitrine.functions.text import content_text, fold
-
-# Length of the name prefix used as the join key when the catalogue is too
-# large to broadcast.
-_PREFIX = 3
-
+from vitrine.operators.matching import match_terms
 
 def brand_keys(brands: DataFrame) -> DataFrame:
     """One row per distinct brand name with its folded match key."""
@@ -30,50 +24,14 @@ def brand_keys(brands: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_join(videos: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exact substring matching through an equi-join on name prefixes.
-
-    Every distinct substring of length ``min(len(key), _PREFIX)`` of each text is
-    a candidate start; a candidate is confirmed by the full substring test.
-    """
-    keyed = keys.withColumn("_plen", F.least(F.length("brand_key"), F.lit(_PREFIX))).withColumn(
-        "_prefix", F.substring("brand_key", 1, _PREFIX)
-    )
-    lengths = [r[0] for r in keyed.select("_plen").distinct().collect()]
-    parts = []
-    for n in lengths:
-        grams = videos.select(
-            "video_id",
-            "channel_id",
-            "published_at",
-            "text",
-            F.explode(
-                F.array_distinct(
-                    F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length("text") - F.lit(n - 1), F.lit(1))),
-                        lambda i: F.substring(F.col("text"), i, n),
-                    )
-                )
-            ).alias("_gram"),
-        )
-        cands = grams.join(keyed.where(F.col("_plen") == n), F.col("_gram") == F.col("_prefix"), "inner")
-        parts.append(cands.where(F.col("text").contains(F.col("brand_key"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("brand_name", "video_id", "channel_id", "published_at").dropDuplicates(["brand_name", "video_id"])
-
-
 def brand_video_matches(signals: DataFrame, brands: DataFrame, max_broadcast: int = 5000) -> DataFrame:
     """One row per (brand_name, video) whose text mentions the brand, with channel and publication time."""
     keys = brand_keys(brands)
     videos = signals.select(
         "video_id", "channel_id", "published_at", content_text(F.col("video_title"), F.col("description")).alias("text")
     ).where(F.col("text").isNotNull())
-    if keys.count() <= max_broadcast:
-        matched = videos.join(F.broadcast(keys), F.col("text").contains(F.col("brand_key")), "inner")
-        return matched.select("brand_name", "video_id", "channel_id", "published_at")
-    return _prefix_join(videos, keys)
+    matched = match_terms(videos, keys, max_broadcast, "text", "brand_key")
+    return matched.select("brand_name", "video_id", "channel_id", "published_at")
 
 
 def brand_mentions(matches: DataFrame, latest_channels: DataFrame) -> DataFrame:

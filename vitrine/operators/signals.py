@@ -35,25 +35,35 @@ def _value_bucket(v: Column) -> Column:
 
 
 def lower_median(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact lower median of ``value`` per ``key``: the smallest v with at least half the values <= v.
+    """Exact lower median, count and mean of ``value`` per ``key``.
 
+    The lower median is the smallest v with at least half of the values <= v.
     Values are first counted per (key, value) with map-side combining, then per
-    (key, log-scale bucket). The bucket that holds the middle rank is found on
-    the few bucket rows of each key, and the exact value is ranked only inside
-    that bucket, so even a key holding a large share of all rows is resolved
-    without sorting all its values in one task.
+    (key, log-scale bucket). The bucket holding the middle rank is found on the
+    few bucket rows of each key, and the exact value is ranked only inside that
+    bucket, so even a key holding a large share of all rows is resolved without
+    sorting all its values in one task. Returns ``key, median, n, mean``.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
     counts = counts.withColumn("_b", _value_bucket(F.col(value)))
-    buckets = counts.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
+    buckets = counts.groupBy(key, "_b").agg(
+        F.sum("_c").alias("_bc"), F.sum(F.col(value).cast("double") * F.col("_c")).alias("_bs")
+    )
     by_key = Window.partitionBy(key)
     upto = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     located = (
         buckets.withColumn("_n", F.sum("_bc").over(by_key))
+        .withColumn("_mean", F.sum("_bs").over(by_key) / F.col("_n"))
         .withColumn("_before", F.coalesce(F.sum("_bc").over(upto), F.lit(0)))
         .withColumn("_k", F.ceil(F.col("_n") / F.lit(2)))
         .where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_bc")))
-        .select(F.col(key).alias("_key"), F.col("_b").alias("_tb"), (F.col("_k") - F.col("_before")).alias("_need"))
+        .select(
+            F.col(key).alias("_key"),
+            F.col("_b").alias("_tb"),
+            (F.col("_k") - F.col("_before")).alias("_need"),
+            F.col("_n").alias("n"),
+            F.col("_mean").alias("mean"),
+        )
     )
     cond = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_b") == F.col("_tb"))
     inside = counts.join(located, cond, "inner")
@@ -62,23 +72,19 @@ def lower_median(df: DataFrame, key: str, value: str) -> DataFrame:
         inside.withColumn("_cum", F.sum("_c").over(run))
         .where(F.col("_cum") >= F.col("_need"))
         .groupBy(key)
-        .agg(F.min(value).alias("median"))
+        .agg(F.min(value).alias("median"), F.first("n").alias("n"), F.first("mean").alias("mean"))
     )
 
 
 def channel_baseline(latest: DataFrame, as_of: Instant, days: int = 30) -> DataFrame:
     """Per channel: lower median, count and mean of recent views. NULL channel_id is its own group."""
     kept = baseline_window(latest, as_of, days).select("channel_id", "view_count")
-    stats = kept.groupBy("channel_id").agg(
-        F.count(F.lit(1)).alias("video_count_30d"), F.avg(F.col("view_count").cast("double")).alias("avg_view_count_30d")
-    )
-    med = lower_median(kept, "channel_id", "view_count").withColumnRenamed("channel_id", "_mk")
-    joined = stats.join(med, F.col("channel_id").eqNullSafe(F.col("_mk")), "inner")
-    return joined.select(
+    med = lower_median(kept, "channel_id", "view_count")
+    return med.select(
         "channel_id",
         F.col("median").cast("long").alias("median_view_count"),
-        "video_count_30d",
-        "avg_view_count_30d",
+        F.col("n").cast("long").alias("video_count_30d"),
+        F.col("mean").alias("avg_view_count_30d"),
     )
 
 

@@ -1,7 +1,12 @@
 """The derived tables of one rebuild, composed lazily from the raw tables.
 
-Each property is a DataFrame whose plan reads only what it needs; nothing runs
-until an action. ``as_of`` is the run time that anchors the trailing baseline
+Each property is a DataFrame whose plan reads only what it needs. Layers that
+several later tables read (the latest snapshot, the content signals, the
+creator profiles and the daily topic demand) are written once as Parquet
+tables under the session's checkpoint folder, the way a warehouse would keep
+them: later plans read the written rows (with column pruning and filter
+pushdown) instead of repeating the dedup and joins, and a lost executor does
+not force a recomputation from the raw tables. ``pinned=False`` keeps everything lazy. ``as_of`` is the run time that anchors the trailing baseline
 window. When it is not given it is the scheduled rebuild time of the latest
 snapshot: ``rebuild_hour_utc`` on the day after the greatest snapshot date.
 """
@@ -17,6 +22,7 @@ from vitrine.config import DEFAULT_SETTINGS, Settings
 from vitrine.functions.numeric import utc_time_on
 from vitrine.functions.timeutil import Instant, instant
 from vitrine.operators import brands, creators, signals, staging, topics
+from vitrine.session import materialize
 from vitrine.sources.tables import Tables
 
 
@@ -29,10 +35,29 @@ def scheduled_run_time(raw_videos: DataFrame, hour: int) -> Column:
 class Layers:
     """Staging, intermediate and mart tables of one rebuild."""
 
-    def __init__(self, tables: Tables, as_of: Instant | None = None, settings: Settings = DEFAULT_SETTINGS):
+    def __init__(
+        self,
+        tables: Tables,
+        as_of: Instant | None = None,
+        settings: Settings = DEFAULT_SETTINGS,
+        pinned: bool = True,
+    ):
         self.tables = tables
         self.settings = settings
         self._as_of = as_of
+        self.pinned = pinned
+        self._given: set[str] = set()
+
+    def use(self, name: str, df: DataFrame) -> None:
+        """Use an already built table (for instance one read back after writing) for layer ``name``."""
+        self.__dict__[name] = df
+        self._given.add(name)
+
+    def pin(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a shared layer once and read it back, when pinning is on."""
+        if not self.pinned:
+            return df
+        return materialize(df, name)
 
     @cached_property
     def as_of(self) -> Column:
@@ -55,10 +80,14 @@ class Layers:
 
     @cached_property
     def latest_videos(self) -> DataFrame:
-        return staging.latest_videos(self.tables.raw_videos)
+        if "stg_videos" in self._given:
+            return staging.latest_snapshot(self.stg_videos)
+        return self.pin(staging.latest_videos(self.tables.raw_videos), "latest_videos")
 
     @cached_property
     def latest_channels(self) -> DataFrame:
+        if "stg_channels" in self._given:
+            return staging.latest_snapshot(self.stg_channels)
         return staging.latest_channels(self.tables.raw_channels)
 
     # intermediate
@@ -72,8 +101,11 @@ class Layers:
 
     @cached_property
     def content_signals(self) -> DataFrame:
-        return signals.content_signals(
-            self.latest_videos, self.channel_baseline, self.settings.sponsor_phrases, self.settings.commerce_phrases
+        return self.pin(
+            signals.content_signals(
+                self.latest_videos, self.channel_baseline, self.settings.sponsor_phrases, self.settings.commerce_phrases
+            ),
+            "content_signals",
         )
 
     # marts
@@ -83,11 +115,13 @@ class Layers:
 
     @cached_property
     def creator_profiles(self) -> DataFrame:
-        return creators.creator_profiles(self.content_signals, self.latest_channels, self.settings.weights)
+        return self.pin(
+            creators.creator_profiles(self.content_signals, self.latest_channels, self.settings.weights), "creator_profiles"
+        )
 
     @cached_property
     def category_demand_daily(self) -> DataFrame:
-        return topics.category_demand_daily(self.stg_search, self.content_signals)
+        return self.pin(topics.category_demand_daily(self.stg_search, self.content_signals), "category_demand_daily")
 
     @cached_property
     def category_trending(self) -> DataFrame:

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.timeutil import Instant
-from vitrine.operators import brands, creators, topics
+from vitrine.operators import brands, collection, creators, quality, staging, topics
+from vitrine.plans import transform
 from vitrine.plans.layers import Layers
+from vitrine.session import scratch_path
+from vitrine.sources import batches, pages
 from vitrine.sources.tables import Tables
 
 
@@ -179,3 +182,176 @@ def brand_creator_shortlist(spark: SparkSession, folder: str, as_of: Instant | N
 def topic_brand_visibility(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
     ly = layers(spark, folder, as_of)
     return brands.topic_brand_visibility(ly.stg_search, ly.brand_video_matches)
+
+
+# data quality
+
+
+def _built_tables(ly: Layers) -> dict[str, DataFrame]:
+    names = (
+        "stg_channels",
+        "stg_videos",
+        "stg_search",
+        "channel_baseline",
+        "content_signals",
+        "creator_profiles",
+        "category_demand_daily",
+        "category_trending",
+        "brand_mentions",
+    )
+    return {n: ly.table(n) for n in names}
+
+
+def check_not_null(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    return quality.not_null_report(_built_tables(layers(spark, folder, as_of)))
+
+
+def check_unique(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    tables = {n: ly.table(n) for n in quality.UNIQUE_COLUMNS}
+    return quality.unique_report(tables)
+
+
+def check_score_range(
+    spark: SparkSession, folder: str, lo: float = 0.0, hi: float = 1.0, as_of: Instant | None = None
+) -> DataFrame:
+    return quality.check_score_range(layers(spark, folder, as_of).creator_profiles, lo, hi)
+
+
+def check_composite_key(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    daily = layers(spark, folder, as_of).category_demand_daily
+    return quality.check_composite_key(daily, ["topic", "ingested_date"])
+
+
+def daily_transform(spark: SparkSession, folder: str, root: str | None = None, as_of: Instant | None = None) -> DataFrame:
+    """Rebuild every derived table under ``root`` (a fresh scratch folder by default); one status row per table."""
+    target = root or scratch_path(spark, "daily-transform")
+    return transform.status_order(transform.run_daily_transform(Tables(spark, folder), target, as_of).status)
+
+
+def quality_gate(spark: SparkSession, folder: str, root: str | None = None, as_of: Instant | None = None) -> DataFrame:
+    """The declared checks of a rebuild, layer by layer, as the rebuild ran them."""
+    target = root or scratch_path(spark, "daily-transform")
+    return transform.run_daily_transform(Tables(spark, folder), target, as_of).checks
+
+
+def signal_health(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    return quality.signal_health(layers(spark, folder, as_of).content_signals)
+
+
+def signal_rate_alerts(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    return quality.signal_rate_alerts(ly.content_signals, ly.creator_aggregates)
+
+
+def metric_anomalies(
+    spark: SparkSession, folder: str, high_mentions: int | None = None, as_of: Instant | None = None
+) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    return quality.metric_anomalies(
+        ly.content_signals, ly.category_demand_daily, ly.category_trending, ly.brand_mentions, high_mentions
+    )
+
+
+def topic_coverage(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    return quality.topic_coverage(ly.category_demand_daily, ly.tables.tracked_topics)
+
+
+def baseline_coverage(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    return quality.baseline_coverage(ly.latest_channels, ly.channel_baseline, ly.latest_videos)
+
+
+def row_count_reconciliation(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    return quality.row_count_reconciliation(
+        ly.tables.raw_search, ly.stg_search, ly.latest_videos, ly.content_signals, ly.brand_mentions, ly.tables.brand_catalog
+    )
+
+
+def score_distribution(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    return quality.score_distribution(layers(spark, folder, as_of).creator_profiles)
+
+
+def daily_volume_gaps(spark: SparkSession, folder: str, start=None, end=None, ratio: float = 0.5) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.daily_volume_gaps(t.raw_videos, t.raw_channels, t.raw_search, start, end, ratio)
+
+
+def backfill_detection(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.backfill_detection(t.raw_videos, t.raw_channels, t.raw_search)
+
+
+def raw_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.raw_duplicate_report(t.raw_videos, t.raw_channels, t.raw_search)
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.ingest_summary(t.raw_videos, t.raw_channels, t.raw_search)
+
+
+# collection
+
+
+def latest_video_date(tables: Tables) -> Column:
+    """The latest video snapshot date, as a scalar subquery."""
+    return staging.keyed_dates(tables.raw_videos, F.col("id")).agg(F.max("ingested_date")).scalar()
+
+
+def first_video_date(tables: Tables) -> Column:
+    """The first video snapshot date, as a scalar subquery."""
+    return staging.keyed_dates(tables.raw_videos, F.col("id")).agg(F.min("ingested_date")).scalar()
+
+
+def watchlist_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return collection.watchlist_resolve(t.watchlist, t.raw_channels)
+
+
+def recent_uploads(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    t = Tables(spark, folder)
+    return collection.recent_uploads(t.raw_channels, t.playlist_items, n)
+
+
+def hydrate_videos(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    ly = layers(spark, folder)
+    uploads = collection.recent_uploads(ly.tables.raw_channels, ly.tables.playlist_items, n)
+    return collection.hydrate_videos(uploads, ly.latest_videos)
+
+
+def keyword_discovery(spark: SparkSession, folder: str, run_date=None, k: int = 10) -> DataFrame:
+    """Topic search over the latest snapshot; by default over the whole collection window (first snapshot date)."""
+    ly = layers(spark, folder)
+    rd = first_video_date(ly.tables) if run_date is None else run_date
+    return collection.keyword_discovery(ly.latest_videos, ly.tables.tracked_topics, rd, k)
+
+
+def daily_collect(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
+    ly = layers(spark, folder)
+    t = ly.tables
+    rd = latest_video_date(t) if run_date is None else run_date
+    return collection.daily_collect(t.watchlist, t.tracked_topics, t.raw_channels, t.playlist_items, ly.latest_videos, rd)
+
+
+# sources
+
+
+def flatten_response_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.flatten_response_pages(Tables(spark, folder).api_pages)[0]
+
+
+def flatten_response_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Page ids whose body is not valid JSON, set aside by the flattening."""
+    return pages.flatten_response_pages(Tables(spark, folder).api_pages)[1]
+
+
+def raw_batch_sink(spark: SparkSession, folder: str, root: str | None = None, category: str = "beauty") -> DataFrame:
+    """Land every (entity, snapshot date) batch of the raw tables under ``root`` (a fresh scratch folder by default)."""
+    target = root or scratch_path(spark, "landing")
+    t = Tables(spark, folder)
+    manifests = [batches.raw_batch_sink(t.raw(e), target, e, category) for e in ("videos", "channels", "search")]
+    return quality.union_all(manifests)

@@ -6,29 +6,54 @@ them. Every field is nullable.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
-RAW_VIDEO_SCHEMA = StructType.fromDDL(
-    "id STRING, "
-    "snippet STRUCT<channelId: STRING, title: STRING, description: STRING, publishedAt: TIMESTAMP, "
-    "channelTitle: STRING, categoryId: STRING, defaultAudioLanguage: STRING>, "
-    "contentDetails STRUCT<duration: STRING, definition: STRING>, "
-    "statistics STRUCT<viewCount: STRING, likeCount: STRING, commentCount: STRING>, "
-    "ingested_date DATE, _loaded_at TIMESTAMP"
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType, TimestampType
+
+
+def _struct(*fields: tuple[str, object]) -> StructType:
+    return StructType([StructField(name, type_, True) for name, type_ in fields])
+
+
+S, TS = StringType(), TimestampType()
+
+RAW_VIDEO_SCHEMA = _struct(
+    ("id", S),
+    (
+        "snippet",
+        _struct(
+            ("channelId", S),
+            ("title", S),
+            ("description", S),
+            ("publishedAt", TS),
+            ("channelTitle", S),
+            ("categoryId", S),
+            ("defaultAudioLanguage", S),
+        ),
+    ),
+    ("contentDetails", _struct(("duration", S), ("definition", S))),
+    ("statistics", _struct(("viewCount", S), ("likeCount", S), ("commentCount", S))),
+    ("ingested_date", DateType()),
+    ("_loaded_at", TS),
 )
 
-RAW_CHANNEL_SCHEMA = StructType.fromDDL(
-    "id STRING, _handle STRING, "
-    "snippet STRUCT<title: STRING, description: STRING, customUrl: STRING, country: STRING, publishedAt: TIMESTAMP>, "
-    "statistics STRUCT<subscriberCount: STRING, viewCount: STRING, videoCount: STRING, hiddenSubscriberCount: BOOLEAN>, "
-    "contentDetails STRUCT<relatedPlaylists: STRUCT<uploads: STRING>>, "
-    "ingested_date DATE, _loaded_at TIMESTAMP"
+RAW_CHANNEL_SCHEMA = _struct(
+    ("id", S),
+    ("_handle", S),
+    ("snippet", _struct(("title", S), ("description", S), ("customUrl", S), ("country", S), ("publishedAt", TS))),
+    (
+        "statistics",
+        _struct(("subscriberCount", S), ("viewCount", S), ("videoCount", S), ("hiddenSubscriberCount", BooleanType())),
+    ),
+    ("contentDetails", _struct(("relatedPlaylists", _struct(("uploads", S))))),
+    ("ingested_date", DateType()),
+    ("_loaded_at", TS),
 )
 
-RAW_SEARCH_SCHEMA = StructType.fromDDL(
-    "id STRUCT<kind: STRING, videoId: STRING>, _keyword STRING, "
-    "snippet STRUCT<channelId: STRING, title: STRING, publishedAt: TIMESTAMP, channelTitle: STRING>, "
-    "ingested_date DATE, _loaded_at TIMESTAMP"
+RAW_SEARCH_SCHEMA = _struct(
+    ("id", _struct(("kind", S), ("videoId", S))),
+    ("_keyword", S),
+    ("snippet", _struct(("channelId", S), ("title", S), ("publishedAt", TS), ("channelTitle", S))),
+    ("ingested_date", DateType()),
+    ("_loaded_at", TS),
 )
 
 # Raw schema of each landed entity.
