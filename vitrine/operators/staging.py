@@ -24,9 +24,37 @@ def _counter(c: Column) -> Column:
     return c.cast("long")
 
 
-def stg_videos(raw_videos: DataFrame) -> DataFrame:
-    """Typed video snapshots, one row per (video_id, ingested_date)."""
-    flat = raw_videos.where(F.col("id").isNotNull()).select(
+STG_VIDEO_COLUMNS = [
+    "video_id",
+    "channel_id",
+    "video_title",
+    "description",
+    "published_at",
+    "channel_title",
+    "category_id",
+    "audio_language",
+    "duration_iso",
+    "definition",
+    "view_count",
+    "like_count",
+    "comment_count",
+    "ingested_date",
+]
+
+
+def survivor_order() -> list[Column]:
+    """Which staged video row of a key survives: loaded last, then the larger counters."""
+    return [
+        F.col("_loaded_at").desc(),
+        F.col("view_count").desc_nulls_last(),
+        F.col("like_count").desc_nulls_last(),
+        F.col("comment_count").desc_nulls_last(),
+    ]
+
+
+def stg_videos_with_load_time(raw_videos: DataFrame) -> DataFrame:
+    """Keyed, flattened and typed raw video rows, keeping ``_loaded_at`` (no dedup)."""
+    return raw_videos.where(F.col("id").isNotNull()).select(
         F.col("id").alias("video_id"),
         F.col("snippet.channelId").alias("channel_id"),
         F.col("snippet.title").alias("video_title"),
@@ -43,13 +71,12 @@ def stg_videos(raw_videos: DataFrame) -> DataFrame:
         F.col("ingested_date"),
         F.col("_loaded_at"),
     )
-    order = [
-        F.col("_loaded_at").desc(),
-        F.col("view_count").desc_nulls_last(),
-        F.col("like_count").desc_nulls_last(),
-        F.col("comment_count").desc_nulls_last(),
-    ]
-    return snapshot_dedup(flat, ["video_id", "ingested_date"], order).drop("_loaded_at")
+
+
+def stg_videos(raw_videos: DataFrame) -> DataFrame:
+    """Typed video snapshots, one row per (video_id, ingested_date)."""
+    flat = stg_videos_with_load_time(raw_videos)
+    return snapshot_dedup(flat, ["video_id", "ingested_date"], survivor_order()).drop("_loaded_at")
 
 
 def stg_channels(raw_channels: DataFrame, with_uploads: bool = False) -> DataFrame:
