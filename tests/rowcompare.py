@@ -21,7 +21,7 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _canon(v, digits: int):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

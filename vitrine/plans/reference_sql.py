@@ -342,3 +342,227 @@ STATEMENTS: dict[str, str] = {
     "brand_creator_shortlist": BRAND_CREATOR_SHORTLIST,
     "topic_brand_visibility": TOPIC_BRAND_VISIBILITY,
 }
+
+_NN = [
+    ("stg_channels", ("channel_id", "handle", "channel_title", "ingested_date")),
+    ("stg_videos", ("video_id", "channel_id", "video_title", "ingested_date")),
+    ("stg_search", ("video_id", "topic", "channel_id", "ingested_date")),
+    ("channel_baseline", ("channel_id", "median_view_count")),
+    ("content_signals", ("video_id", "channel_id", "has_sponsor_signal", "has_commerce_intent")),
+    ("creator_profiles", ("channel_id", "commercial_fit_score")),
+    ("category_demand_daily", ("topic", "ingested_date", "demand_score")),
+    ("category_trending", ("topic",)),
+    ("brand_mentions", ("brand_name", "channel_id", "mention_count")),
+]
+CHECK_NOT_NULL = LAYERS + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {t}"
+    for t, cols in _NN
+    for c in cols
+)
+CHECK_UNIQUE = LAYERS + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS duplicated_values, "
+    f"CAST(coalesce(sum(n), 0) AS BIGINT) AS duplicate_rows "
+    f"FROM (SELECT {c}, count(*) AS n FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+    for t, c in (
+        ("channel_baseline", "channel_id"),
+        ("content_signals", "video_id"),
+        ("creator_profiles", "channel_id"),
+        ("category_trending", "topic"),
+    )
+)
+CHECK_SCORE_RANGE = LAYERS + (
+    "SELECT channel_id, commercial_fit_score FROM creator_profiles WHERE commercial_fit_score < 0 OR commercial_fit_score > 1"
+)
+CHECK_COMPOSITE_KEY = LAYERS + (
+    "SELECT topic, ingested_date, CAST(count(*) AS BIGINT) AS occurrences FROM category_demand_daily "
+    "GROUP BY topic, ingested_date HAVING count(*) > 1"
+)
+SIGNAL_HEALTH = LAYERS + r"""
+SELECT total_videos, sponsor_signals, commerce_intents,
+  round(sponsor_signals::DOUBLE / nullif(total_videos, 0), 3) AS sponsor_rate,
+  round(commerce_intents::DOUBLE / nullif(total_videos, 0), 3) AS commerce_rate,
+  anomalous_engagement, missing_baseline
+FROM (SELECT CAST(count(*) AS BIGINT) AS total_videos,
+  CAST(count(*) FILTER (WHERE has_sponsor_signal) AS BIGINT) AS sponsor_signals,
+  CAST(count(*) FILTER (WHERE has_commerce_intent) AS BIGINT) AS commerce_intents,
+  CAST(count(*) FILTER (WHERE engagement_rate > 1) AS BIGINT) AS anomalous_engagement,
+  CAST(count(*) FILTER (WHERE relative_performance IS NULL) AS BIGINT) AS missing_baseline
+  FROM content_signals)
+"""
+SIGNAL_RATE_ALERTS = LAYERS + r"""
+, overall AS (
+  SELECT count(*) FILTER (WHERE has_sponsor_signal)::DOUBLE / nullif(count(*), 0) AS s,
+         count(*) FILTER (WHERE has_commerce_intent)::DOUBLE / nullif(count(*), 0) AS c
+  FROM content_signals)
+SELECT 'sponsor_rate_out_of_band' AS alert, CAST(NULL AS VARCHAR) AS channel_id, s AS rate FROM overall WHERE s < 0.05 OR s > 0.25
+UNION ALL
+SELECT 'commerce_rate_out_of_band', NULL, c FROM overall WHERE c < 0.30 OR c > 0.70
+UNION ALL
+SELECT 'channel_sponsor_rate_high', channel_id, sponsor_signal_rate FROM creator_aggregates
+WHERE sponsor_signal_rate >= 0.90 AND channel_id IS NOT NULL
+"""
+METRIC_ANOMALIES = LAYERS + r"""
+SELECT 'engagement_above_1' AS check_name, video_id AS subject, CAST(NULL AS VARCHAR) AS channel_id,
+       CAST(NULL AS DATE) AS subject_date, engagement_rate::DOUBLE AS value
+FROM content_signals WHERE engagement_rate > 1
+UNION ALL
+SELECT 'demand_not_positive', topic, NULL, ingested_date, demand_score FROM category_demand_daily WHERE demand_score <= 0
+UNION ALL
+SELECT 'change_above_200', topic, NULL, NULL, demand_delta_pct FROM category_trending WHERE demand_delta_pct > 200
+UNION ALL
+SELECT 'change_below_minus_80', topic, NULL, NULL, demand_delta_pct FROM category_trending WHERE demand_delta_pct < -80
+UNION ALL
+SELECT 'mentions_zero', brand_name, channel_id, NULL, mention_count::DOUBLE FROM brand_mentions WHERE mention_count < 1
+"""
+TOPIC_COVERAGE = LAYERS + r"""
+, configured AS (SELECT DISTINCT topic FROM tracked_topics WHERE active),
+days AS (SELECT DISTINCT ingested_date FROM category_demand_daily)
+SELECT 'unconfigured' AS issue, topic, CAST(NULL AS DATE) AS ingested_date
+FROM (SELECT DISTINCT topic FROM category_demand_daily) d WHERE topic NOT IN (SELECT topic FROM configured)
+UNION ALL
+SELECT 'missing', c.topic, d.ingested_date FROM configured c, days d
+WHERE NOT EXISTS (SELECT 1 FROM category_demand_daily x WHERE x.topic = c.topic AND x.ingested_date = d.ingested_date)
+"""
+BASELINE_COVERAGE = LAYERS + r"""
+SELECT c.channel_id, c.handle,
+  EXISTS (SELECT 1 FROM latest_videos v WHERE v.channel_id = c.channel_id) AS has_latest_videos
+FROM latest_channels c
+WHERE NOT EXISTS (SELECT 1 FROM channel_baseline b WHERE b.channel_id = c.channel_id)
+"""
+ROW_COUNT_RECONCILIATION = LAYERS + r"""
+SELECT r AS raw_search_rows, s AS stg_search_rows, r - s AS search_rows_dropped, l AS latest_video_rows,
+       g AS signal_rows, l = g AS signals_match, m AS mention_rows, b * ch AS brand_channel_pairs
+FROM (SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM raw_search) AS r,
+  (SELECT CAST(count(*) AS BIGINT) FROM stg_search) AS s,
+  (SELECT CAST(count(*) AS BIGINT) FROM latest_videos) AS l,
+  (SELECT CAST(count(*) AS BIGINT) FROM content_signals) AS g,
+  (SELECT CAST(count(*) AS BIGINT) FROM brand_mentions) AS m,
+  (SELECT CAST(count(*) AS BIGINT) FROM brand_catalog) AS b,
+  (SELECT CAST(count(DISTINCT channel_id) AS BIGINT) FROM content_signals) AS ch)
+"""
+SCORE_DISTRIBUTION = LAYERS + r"""
+SELECT CAST(count(*) AS BIGINT) AS creators, min(commercial_fit_score) AS min_score, max(commercial_fit_score) AS max_score,
+  stddev_samp(commercial_fit_score) AS stddev_score, CAST(count(DISTINCT commercial_fit_score) AS BIGINT) AS distinct_scores,
+  count(DISTINCT commercial_fit_score) <= 1 AS is_constant
+FROM creator_profiles
+"""
+_RAW_TAGGED = r"""
+WITH tagged AS (
+  SELECT 'videos' AS entity, ingested_date, _loaded_at FROM raw_videos
+  UNION ALL SELECT 'channels', ingested_date, _loaded_at FROM raw_channels
+  UNION ALL SELECT 'search', ingested_date, _loaded_at FROM raw_search
+)
+"""
+INGEST_SUMMARY = _RAW_TAGGED + r"""
+SELECT ingested_date AS run_date,
+  CAST(count(*) FILTER (WHERE entity = 'search') AS BIGINT) AS search_results,
+  CAST(count(*) FILTER (WHERE entity = 'channels') AS BIGINT) AS channels,
+  CAST(count(*) FILTER (WHERE entity = 'videos') AS BIGINT) AS videos
+FROM tagged GROUP BY ingested_date
+"""
+BACKFILL_DETECTION = _RAW_TAGGED + r"""
+SELECT entity, ingested_date, first_loaded_at, days_late, row_count FROM (
+  SELECT entity, ingested_date, min(_loaded_at) AS first_loaded_at,
+    CAST(date_diff('day', ingested_date + 1, CAST(timezone('UTC', min(_loaded_at)) AS DATE)) AS INTEGER) AS days_late,
+    CAST(count(*) AS BIGINT) AS row_count
+  FROM tagged GROUP BY entity, ingested_date) WHERE days_late > 0
+"""
+DAILY_VOLUME_GAPS = _RAW_TAGGED + r"""
+, counts AS (SELECT entity, ingested_date, count(*) AS n FROM tagged GROUP BY ALL),
+bounds AS (SELECT entity, min(ingested_date) AS lo, max(ingested_date) AS hi FROM counts GROUP BY entity),
+cal AS (SELECT entity, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS ingested_date FROM bounds),
+days AS (SELECT c.entity, c.ingested_date, CAST(coalesce(n, 0) AS BIGINT) AS row_count
+         FROM cal c LEFT JOIN counts k ON c.entity = k.entity AND c.ingested_date = k.ingested_date),
+means AS (SELECT entity, avg(row_count) AS m FROM days WHERE row_count > 0 GROUP BY entity)
+SELECT d.entity, d.ingested_date, d.row_count,
+  CASE WHEN d.row_count = 0 THEN 'missing' ELSE 'low' END AS issue
+FROM days d JOIN means USING (entity)
+WHERE d.row_count = 0 OR d.row_count < 0.5 * m
+"""
+RAW_DUPLICATE_REPORT = r"""
+WITH v AS (SELECT *, count(*) AS copies FROM raw_videos GROUP BY ALL),
+c AS (SELECT *, count(*) AS copies FROM raw_channels GROUP BY ALL),
+s AS (SELECT *, count(*) AS copies FROM raw_search GROUP BY ALL),
+keyed AS (
+  SELECT 'videos' AS entity, ingested_date, copies, id AS k1, CAST(NULL AS VARCHAR) AS k2, id IS NULL AS nk FROM v
+  UNION ALL SELECT 'channels', ingested_date, copies, id, NULL, id IS NULL FROM c
+  UNION ALL SELECT 'search', ingested_date, copies, id.videoId, _keyword, id.videoId IS NULL OR _keyword IS NULL FROM s
+),
+per_key AS (
+  SELECT entity, ingested_date, k1, k2, nk, count(*) AS versions, sum(copies) AS n FROM keyed GROUP BY ALL
+)
+SELECT entity, ingested_date, CAST(sum(n) AS BIGINT) AS total_rows, CAST(sum(n) - sum(versions) AS BIGINT) AS exact_repeats,
+  CAST(coalesce(sum(n) FILTER (WHERE nk), 0) AS BIGINT) AS null_key_rows,
+  CAST(count(*) FILTER (WHERE NOT nk AND versions > 1) AS BIGINT) AS conflicting_keys
+FROM per_key GROUP BY entity, ingested_date
+"""
+WATCHLIST_RESOLVE = LAYERS + r"""
+, norm_channels AS (
+  SELECT lower(regexp_replace(regexp_replace(custom_url, '^\s+|\s+$', '', 'g'), '^@+', '')) AS k, channel_id, uploads_playlist
+  FROM latest_channels WHERE custom_url IS NOT NULL
+), handles AS (
+  SELECT DISTINCT handle, lower(regexp_replace(regexp_replace(handle, '^\s+|\s+$', '', 'g'), '^@+', '')) AS k FROM watchlist
+)
+SELECT h.handle, min(c.channel_id) AS channel_id, arg_min(c.uploads_playlist, c.channel_id) AS uploads_playlist
+FROM handles h JOIN norm_channels c ON h.k = c.k GROUP BY h.handle
+"""
+_UPLOADS = r"""
+WITH latest_raw AS (
+  SELECT * FROM raw_channels WHERE ingested_date = (SELECT max(ingested_date) FROM raw_channels)
+), playlists AS (
+  SELECT id AS channel_id,
+         arg_max(contentDetails.relatedPlaylists.uploads, (_loaded_at, contentDetails.relatedPlaylists.uploads)) AS playlist_id
+  FROM latest_raw WHERE id IS NOT NULL AND contentDetails.relatedPlaylists.uploads IS NOT NULL GROUP BY id
+), items AS (
+  SELECT DISTINCT ON (playlist_id, position) playlist_id, position, contentDetails.videoId AS video_id
+  FROM playlist_items WHERE position < 50 AND contentDetails.videoId IS NOT NULL
+), recent_uploads AS (
+  SELECT p.channel_id, p.playlist_id, CAST(i.position AS INTEGER) AS position, i.video_id
+  FROM playlists p JOIN items i ON p.playlist_id = i.playlist_id
+)
+"""
+RECENT_UPLOADS = _UPLOADS + "SELECT * FROM recent_uploads"
+HYDRATE_VIDEOS = LAYERS + ", " + _UPLOADS.strip().removeprefix("WITH") + r"""
+SELECT v.video_id, v.channel_id, v.video_title, v.published_at, v.view_count, v.like_count, v.comment_count,
+       v.duration_iso, CAST(u.p AS INTEGER) AS upload_position
+FROM latest_videos v JOIN (SELECT video_id, min(position) AS p FROM recent_uploads GROUP BY video_id) u ON v.video_id = u.video_id
+"""
+KEYWORD_DISCOVERY = LAYERS + r"""
+, run AS (SELECT min(ingested_date) AS d FROM raw_videos WHERE id IS NOT NULL),
+corpus AS (
+  SELECT v.* FROM video_text v, run
+  WHERE v.video_title IS NOT NULL AND epoch(v.published_at) >= date_diff('day', DATE '1970-01-01', run.d) * 86400
+), topics AS (
+  SELECT DISTINCT topic, lower(replace(topic, 'İ', 'i')) AS k FROM tracked_topics WHERE active AND topic IS NOT NULL
+)
+SELECT topic, rank, video_id, channel_id, video_title, published_at, (SELECT d FROM run) AS ingested_date FROM (
+  SELECT t.topic, CAST(row_number() OVER (PARTITION BY t.topic ORDER BY c.published_at DESC, c.video_id) AS INTEGER) AS rank,
+         c.video_id, c.channel_id, c.video_title, c.published_at
+  FROM corpus c JOIN topics t ON length(t.k) > 0 AND contains(c.text, t.k)
+) WHERE rank <= 10
+"""
+
+STATEMENTS.update(
+    {
+        "check_not_null": CHECK_NOT_NULL,
+        "check_unique": CHECK_UNIQUE,
+        "check_score_range": CHECK_SCORE_RANGE,
+        "check_composite_key": CHECK_COMPOSITE_KEY,
+        "signal_health": SIGNAL_HEALTH,
+        "signal_rate_alerts": SIGNAL_RATE_ALERTS,
+        "metric_anomalies": METRIC_ANOMALIES,
+        "topic_coverage": TOPIC_COVERAGE,
+        "baseline_coverage": BASELINE_COVERAGE,
+        "row_count_reconciliation": ROW_COUNT_RECONCILIATION,
+        "score_distribution": SCORE_DISTRIBUTION,
+        "ingest_summary": INGEST_SUMMARY,
+        "backfill_detection": BACKFILL_DETECTION,
+        "daily_volume_gaps": DAILY_VOLUME_GAPS,
+        "raw_duplicate_report": RAW_DUPLICATE_REPORT,
+        "watchlist_resolve": WATCHLIST_RESOLVE,
+        "recent_uploads": RECENT_UPLOADS,
+        "hydrate_videos": HYDRATE_VIDEOS,
+        "keyword_discovery": KEYWORD_DISCOVERY,
+    }
+)
