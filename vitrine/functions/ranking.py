@@ -2,10 +2,12 @@
 
 ``row_number`` over an unpartitioned window moves every row to a single task.
 ``global_position`` instead range-partitions and sorts the rows on the order
-keys, pins that layout with a reliable checkpoint, counts rows per partition,
-and gives each row the count of all earlier partitions plus its index within its
-own. The per-partition counts are one row per shuffle partition, so they are
-safe to broadcast.
+keys and records, in one pass, each row's partition and its increasing id within
+that partition. Those columns are written once under the checkpoint folder, so
+later steps do not depend on the layout being reproduced. Each row's position
+is the count of rows in all earlier partitions plus its index within its own;
+the per-partition counts are one row per shuffle partition, so they are safe to
+broadcast.
 """
 
 from __future__ import annotations
@@ -13,18 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint_dir
+from vitrine.session import materialize
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based position following ``order``; ties must already be broken by ``order``."""
-    checkpoint_dir(df.sparkSession)
-    pinned = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    sorted_rows = (
+        df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
     )
+    pinned = materialize(sorted_rows, "positions")
     sizes = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -2,11 +2,12 @@
 
 Each property is a DataFrame whose plan reads only what it needs. Layers that
 several later tables read (the latest snapshot, the content signals, the
-creator profiles and the daily topic demand) are written once as Parquet
-tables under the session's checkpoint folder, the way a warehouse would keep
-them: later plans read the written rows (with column pruning and filter
+creator profiles and the daily topic demand) are, when first used as an input,
+written once as Parquet tables under the session's checkpoint folder, the way
+a warehouse would keep them: later plans read the written rows (with column pruning and filter
 pushdown) instead of repeating the dedup and joins, and a lost executor does
-not force a recomputation from the raw tables. ``pinned=False`` keeps everything lazy. ``as_of`` is the run time that anchors the trailing baseline
+not force a recomputation from the raw tables. ``pinned=False`` keeps everything
+lazy. ``as_of`` is the run time that anchors the trailing baseline
 window. When it is not given it is the scheduled rebuild time of the latest
 snapshot: ``rebuild_hour_utc`` on the day after the greatest snapshot date.
 """
@@ -53,11 +54,18 @@ class Layers:
         self.__dict__[name] = df
         self._given.add(name)
 
-    def pin(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a shared layer once and read it back, when pinning is on."""
-        if not self.pinned:
-            return df
-        return materialize(df, name)
+    # Layers read by several later layers; they are written once when first used as an input.
+    SHARED = ("latest_videos", "content_signals", "creator_profiles", "category_demand_daily")
+
+    def shared(self, name: str) -> DataFrame:
+        """A layer as the input of other work: written once and read back if it is shared and pinning is on."""
+        key = f"_shared_{name}"
+        if key not in self.__dict__:
+            df = self.table(name)
+            if self.pinned and name in self.SHARED and name not in self._given:
+                df = materialize(df, name)
+            self.__dict__[key] = df
+        return self.__dict__[key]
 
     @cached_property
     def as_of(self) -> Column:
@@ -82,7 +90,7 @@ class Layers:
     def latest_videos(self) -> DataFrame:
         if "stg_videos" in self._given:
             return staging.latest_snapshot(self.stg_videos)
-        return self.pin(staging.latest_videos(self.tables.raw_videos), "latest_videos")
+        return staging.latest_videos(self.tables.raw_videos)
 
     @cached_property
     def latest_channels(self) -> DataFrame:
@@ -93,44 +101,42 @@ class Layers:
     # intermediate
     @cached_property
     def channel_baseline(self) -> DataFrame:
-        return signals.channel_baseline(self.latest_videos, self.as_of, self.settings.baseline_days)
+        return signals.channel_baseline(self.shared("latest_videos"), self.as_of, self.settings.baseline_days)
 
     @cached_property
     def channel_baseline_approx(self) -> DataFrame:
-        return signals.channel_baseline_approx(self.latest_videos, self.as_of, self.settings.baseline_days)
+        return signals.channel_baseline_approx(self.shared("latest_videos"), self.as_of, self.settings.baseline_days)
 
     @cached_property
     def content_signals(self) -> DataFrame:
-        return self.pin(
-            signals.content_signals(
-                self.latest_videos, self.channel_baseline, self.settings.sponsor_phrases, self.settings.commerce_phrases
-            ),
-            "content_signals",
+        return signals.content_signals(
+            self.shared("latest_videos"),
+            self.channel_baseline,
+            self.settings.sponsor_phrases,
+            self.settings.commerce_phrases,
         )
 
     # marts
     @cached_property
     def creator_aggregates(self) -> DataFrame:
-        return creators.creator_aggregates(self.content_signals)
+        return creators.creator_aggregates(self.shared("content_signals"))
 
     @cached_property
     def creator_profiles(self) -> DataFrame:
-        return self.pin(
-            creators.creator_profiles(self.content_signals, self.latest_channels, self.settings.weights), "creator_profiles"
-        )
+        return creators.creator_profiles(self.shared("content_signals"), self.latest_channels, self.settings.weights)
 
     @cached_property
     def category_demand_daily(self) -> DataFrame:
-        return self.pin(topics.category_demand_daily(self.stg_search, self.content_signals), "category_demand_daily")
+        return topics.category_demand_daily(self.stg_search, self.shared("content_signals"))
 
     @cached_property
     def category_trending(self) -> DataFrame:
-        return topics.category_trending(self.category_demand_daily, self.settings.trend_days)
+        return topics.category_trending(self.shared("category_demand_daily"), self.settings.trend_days)
 
     @cached_property
     def brand_video_matches(self) -> DataFrame:
         return brands.brand_video_matches(
-            self.content_signals, self.tables.brand_catalog, self.settings.max_broadcast_terms
+            self.shared("content_signals"), self.tables.brand_catalog, self.settings.max_broadcast_terms
         )
 
     @cached_property

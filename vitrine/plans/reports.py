@@ -90,7 +90,7 @@ def leaderboard_positions(spark: SparkSession, folder: str, n: int = 50, as_of:
 
 
 def creator_lookup(spark: SparkSession, folder: str, channel_id: str | None = None, as_of: Instant | None = None) -> DataFrame:
-    profiles = layers(spark, folder, as_of).creator_profiles
+    profiles = layers(spark, folder, as_of).shared("creator_profiles")
     key = top_creator(profiles) if channel_id is None else channel_id
     return creators.creator_lookup(profiles, key)
 
@@ -100,14 +100,14 @@ def creator_recent_videos(
 ) -> DataFrame:
     ly = layers(spark, folder, as_of)
     key = top_creator(ly.creator_profiles) if channel_id is None else channel_id
-    return creators.creator_recent_videos(ly.content_signals, key, n)
+    return creators.creator_recent_videos(ly.shared("content_signals"), key, n)
 
 
 def creator_detail(spark: SparkSession, folder: str, top: int = 10, n: int = 30, as_of: Instant | None = None) -> DataFrame:
     """Detail documents (profile plus newest videos) of the ``top`` leaderboard creators."""
     ly = layers(spark, folder, as_of)
-    ids = ly.creator_profiles.orderBy(*creators.score_order()).limit(top).select("channel_id")
-    return creators.creator_detail(ly.creator_profiles, ly.content_signals, ids, n)
+    ids = ly.shared("creator_profiles").orderBy(*creators.score_order()).limit(top).select("channel_id")
+    return creators.creator_detail(ly.shared("creator_profiles"), ly.shared("content_signals"), ids, n)
 
 
 def sponsored_video_feed(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
@@ -241,7 +241,7 @@ def signal_health(spark: SparkSession, folder: str, as_of: Instant | None = None
 
 def signal_rate_alerts(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
     ly = layers(spark, folder, as_of)
-    return quality.signal_rate_alerts(ly.content_signals, ly.creator_aggregates)
+    return quality.signal_rate_alerts(ly.shared("content_signals"), ly.creator_aggregates)
 
 
 def metric_anomalies(
@@ -249,24 +249,33 @@ def metric_anomalies(
 ) -> DataFrame:
     ly = layers(spark, folder, as_of)
     return quality.metric_anomalies(
-        ly.content_signals, ly.category_demand_daily, ly.category_trending, ly.brand_mentions, high_mentions
+        ly.shared("content_signals"),
+        ly.shared("category_demand_daily"),
+        ly.category_trending,
+        ly.brand_mentions,
+        high_mentions,
     )
 
 
 def topic_coverage(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
     ly = layers(spark, folder, as_of)
-    return quality.topic_coverage(ly.category_demand_daily, ly.tables.tracked_topics)
+    return quality.topic_coverage(ly.shared("category_demand_daily"), ly.tables.tracked_topics)
 
 
 def baseline_coverage(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
     ly = layers(spark, folder, as_of)
-    return quality.baseline_coverage(ly.latest_channels, ly.channel_baseline, ly.latest_videos)
+    return quality.baseline_coverage(ly.latest_channels, ly.channel_baseline, ly.shared("latest_videos"))
 
 
 def row_count_reconciliation(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
     ly = layers(spark, folder, as_of)
     return quality.row_count_reconciliation(
-        ly.tables.raw_search, ly.stg_search, ly.latest_videos, ly.content_signals, ly.brand_mentions, ly.tables.brand_catalog
+        ly.tables.raw_search,
+        ly.stg_search,
+        ly.shared("latest_videos"),
+        ly.shared("content_signals"),
+        ly.brand_mentions,
+        ly.tables.brand_catalog,
     )
 
 
@@ -334,7 +343,8 @@ def daily_collect(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     ly = layers(spark, folder)
     t = ly.tables
     rd = latest_video_date(t) if run_date is None else run_date
-    return collection.daily_collect(t.watchlist, t.tracked_topics, t.raw_channels, t.playlist_items, ly.latest_videos, rd)
+    latest = ly.shared("latest_videos")
+    return collection.daily_collect(t.watchlist, t.tracked_topics, t.raw_channels, t.playlist_items, latest, rd)
 
 
 # sources
