@@ -46,7 +46,12 @@ def run_daily_transform(
 
     def write(name: str) -> None:
         path = f"{root.rstrip('/')}/{name}"
-        layers.table(name).write.mode("overwrite").parquet(path)
+        writer = layers.table(name).write.mode("overwrite")
+        if name in STAGING_TABLES:
+            # Staged snapshots grow by one date a day; partitioning by it lets the
+            # latest-snapshot reads of later layers prune to one folder.
+            writer = writer.partitionBy("ingested_date")
+        writer.parquet(path)
         df = spark.read.parquet(path)
         written[name] = df
         layers.use(name, df)

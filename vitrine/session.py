@@ -34,6 +34,31 @@ def local_session(cores: int = 8, app: str = "vitrine", shuffle_partitions: int
     return spark
 
 
+def cluster_settings(shuffle_partitions: int = 4000) -> dict[str, str]:
+    """Settings for large runs, to pass to ``SparkSession.builder.config`` or ``spark-submit --conf``.
+
+    Size ``shuffle_partitions`` so that a partition of the largest shuffle (the
+    staging dedup of the raw video table) is a few hundred MB; adaptive execution
+    then merges small partitions and splits skewed ones (such as a channel that
+    holds a large share of all videos) at run time.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.ansi.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder; in local mode one is created when none is set."""
     sc = spark.sparkContext
