@@ -566,3 +566,32 @@ STATEMENTS.update(
         "keyword_discovery": KEYWORD_DISCOVERY,
     }
 )
+
+_PAGES = r"""
+WITH pages AS (SELECT DISTINCT ON (page_id) page_id, endpoint, body FROM api_pages),
+valid AS (SELECT * FROM pages WHERE json_valid(body))
+"""
+FLATTEN_RESPONSE_PAGES = _PAGES + r"""
+, arrays AS (
+  SELECT page_id, endpoint, CAST(json_extract(body, '$.items') AS JSON[]) AS arr
+  FROM valid WHERE json_type(body, '$.items') = 'ARRAY'
+), items AS (
+  SELECT page_id, endpoint, i - 1 AS pos, arr[i] AS item FROM arrays, range(1, len(arr) + 1) t(i)
+)
+SELECT page_id, endpoint, CAST(pos AS INTEGER) AS item_pos,
+  CASE WHEN json_type(item, '$.id') = 'OBJECT' THEN json_extract_string(item, '$.id.videoId')
+       ELSE json_extract_string(item, '$.id') END AS video_id,
+  json_extract_string(item, '$.snippet.channelId') AS channel_id,
+  json_extract_string(item, '$.snippet.title') AS title,
+  TRY_CAST(json_extract_string(item, '$.snippet.publishedAt') AS TIMESTAMPTZ) AS published_at,
+  TRY_CAST(json_extract_string(item, '$.statistics.viewCount') AS BIGINT) AS view_count,
+  TRY_CAST(json_extract_string(item, '$.statistics.likeCount') AS BIGINT) AS like_count,
+  TRY_CAST(json_extract_string(item, '$.statistics.commentCount') AS BIGINT) AS comment_count,
+  coalesce(json_type(item, '$.contentDetails') = 'OBJECT', false) AS has_content_details
+FROM items
+"""
+FLATTEN_RESPONSE_QUARANTINE = _PAGES + "SELECT page_id FROM pages WHERE NOT json_valid(body)"
+
+STATEMENTS.update(
+    {"flatten_response_pages": FLATTEN_RESPONSE_PAGES, "flatten_response_quarantine": FLATTEN_RESPONSE_QUARANTINE}
+)
