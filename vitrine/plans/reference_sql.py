@@ -595,3 +595,41 @@ FLATTEN_RESPONSE_QUARANTINE = _PAGES + "SELECT page_id FROM pages WHERE NOT json
 STATEMENTS.update(
     {"flatten_response_pages": FLATTEN_RESPONSE_PAGES, "flatten_response_quarantine": FLATTEN_RESPONSE_QUARANTINE}
 )
+
+VIDEO_VIEW_VELOCITY = r"""
+WITH staged AS (
+  SELECT id AS video_id, snippet.channelId AS channel_id, ingested_date,
+         CAST(statistics.viewCount AS BIGINT) AS view_count, _loaded_at
+  FROM raw_videos WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY id, ingested_date
+    ORDER BY _loaded_at DESC, CAST(statistics.viewCount AS BIGINT) DESC NULLS LAST,
+             CAST(statistics.likeCount AS BIGINT) DESC NULLS LAST,
+             CAST(statistics.commentCount AS BIGINT) DESC NULLS LAST) = 1
+), hist AS (
+  SELECT *, lag(ingested_date) OVER w AS previous_date, lag(view_count) OVER w AS previous_view_count,
+         lag(_loaded_at) OVER w AS prev_loaded
+  FROM staged WINDOW w AS (PARTITION BY video_id ORDER BY ingested_date)
+)
+SELECT video_id, channel_id, ingested_date, view_count, previous_date, previous_view_count,
+  view_count - previous_view_count AS view_gain,
+  (epoch_us(_loaded_at) - epoch_us(prev_loaded)) / 3600000000.0 AS hours_between,
+  (view_count - previous_view_count) / nullif((epoch_us(_loaded_at) - epoch_us(prev_loaded)) / 3600000000.0 / 24, 0)
+    AS views_per_day
+FROM hist WHERE ingested_date = (SELECT max(ingested_date) FROM raw_videos WHERE id IS NOT NULL)
+"""
+CHANNEL_GROWTH = LAYERS + r"""
+, last AS (SELECT channel_id, max(ingested_date) AS latest_date FROM stg_channels GROUP BY channel_id),
+rows AS (SELECT s.*, l.latest_date FROM stg_channels s JOIN last l ON s.channel_id = l.channel_id),
+now AS (SELECT * FROM rows WHERE ingested_date = latest_date),
+b7 AS (SELECT channel_id, subscriber_count FROM rows WHERE ingested_date <= latest_date - 7
+       QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY ingested_date DESC) = 1),
+b30 AS (SELECT channel_id, subscriber_count, total_view_count FROM rows WHERE ingested_date <= latest_date - 30
+        QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY ingested_date DESC) = 1)
+SELECT n.channel_id, n.handle, n.latest_date, n.subscriber_count,
+  b7.subscriber_count AS subscribers_7d_before, n.subscriber_count - b7.subscriber_count AS subscriber_growth_7d,
+  b30.subscriber_count AS subscribers_30d_before, n.subscriber_count - b30.subscriber_count AS subscriber_growth_30d,
+  n.total_view_count, n.total_view_count - b30.total_view_count AS total_view_growth_30d
+FROM now n LEFT JOIN b7 ON n.channel_id = b7.channel_id LEFT JOIN b30 ON n.channel_id = b30.channel_id
+"""
+STATEMENTS.update({"video_view_velocity": VIDEO_VIEW_VELOCITY, "channel_growth": CHANNEL_GROWTH})

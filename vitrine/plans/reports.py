@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.timeutil import Instant
-from vitrine.operators import brands, collection, creators, quality, staging, topics
+from vitrine.operators import brands, collection, creators, growth, quality, staging, topics
 from vitrine.plans import transform
 from vitrine.plans.layers import Layers
 from vitrine.session import scratch_path
@@ -365,3 +365,14 @@ def raw_batch_sink(spark: SparkSession, folder: str, root: str | None = None, ca
     t = Tables(spark, folder)
     manifests = [batches.raw_batch_sink(t.raw(e), target, e, category) for e in ("videos", "channels", "search")]
     return quality.union_all(manifests)
+
+
+# growth
+
+
+def video_view_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.video_view_velocity(Tables(spark, folder).raw_videos)
+
+
+def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.channel_growth(layers(spark, folder).stg_channels)
