@@ -133,13 +133,17 @@ def greatest_date(df: DataFrame, date_col: str = "ingested_date") -> Column:
     return df.agg(F.max(date_col)).scalar()
 
 
-def latest_snapshot(staged: DataFrame, dates: DataFrame | None = None, date_col: str = "ingested_date") -> DataFrame:
+def latest_snapshot(
+    staged: DataFrame, dates: DataFrame | None = None, date_col: str = "ingested_date", latest: Column | None = None
+) -> DataFrame:
     """Rows at the single greatest snapshot date of the whole table (not the latest row per key).
 
     ``dates`` may supply a cheaper frame with the same set of dates (such as the
-    keyed raw rows), so the maximum is found without running the dedup twice.
+    keyed raw rows), so the maximum is found without running the dedup twice;
+    ``latest`` may supply that maximum directly.
     """
-    latest = greatest_date(dates if dates is not None else staged, date_col)
+    if latest is None:
+        latest = greatest_date(dates if dates is not None else staged, date_col)
     return staged.where(F.col(date_col) == latest)
 
 

@@ -27,10 +27,9 @@ from vitrine.session import materialize
 from vitrine.sources.tables import Tables
 
 
-def scheduled_run_time(raw_videos: DataFrame, hour: int) -> Column:
-    """The rebuild time after the latest video snapshot, as a scalar subquery."""
-    last = staging.keyed_dates(raw_videos, F.col("id")).agg(F.max("ingested_date").alias("d"))
-    return last.select(utc_time_on(F.date_add(F.col("d"), 1), hour)).scalar()
+def scheduled_run_time(latest_video_date: Column, hour: int) -> Column:
+    """The rebuild time after the latest video snapshot."""
+    return utc_time_on(F.date_add(latest_video_date, 1), hour)
 
 
 class Layers:
@@ -67,10 +66,15 @@ class Layers:
             self.__dict__[key] = df
         return self.__dict__[key]
 
+    @cached_property
+    def latest_video_date(self) -> Column:
+        """The latest video snapshot date (one scalar subquery shared by every use)."""
+        return staging.greatest_date(staging.keyed_dates(self.tables.raw_videos, F.col("id")))
+
     @cached_property
     def as_of(self) -> Column:
         if self._as_of is None:
-            return scheduled_run_time(self.tables.raw_videos, self.settings.rebuild_hour_utc)
+            return scheduled_run_time(self.latest_video_date, self.settings.rebuild_hour_utc)
         return instant(self._as_of)
 
     # staging
@@ -90,7 +94,7 @@ class Layers:
     def latest_videos(self) -> DataFrame:
         if "stg_videos" in self._given:
             return staging.latest_snapshot(self.stg_videos)
-        return staging.latest_videos(self.tables.raw_videos)
+        return staging.latest_snapshot(self.stg_videos, latest=self.latest_video_date)
 
     @cached_property
     def latest_channels(self) -> DataFrame:

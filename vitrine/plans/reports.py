@@ -308,7 +308,7 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_video_date(tables: Tables) -> Column:
     """The latest video snapshot date, as a scalar subquery."""
-    return staging.keyed_dates(tables.raw_videos, F.col("id")).agg(F.max("ingested_date")).scalar()
+    return staging.greatest_date(staging.keyed_dates(tables.raw_videos, F.col("id")))
 
 
 def first_video_date(tables: Tables) -> Column:
