@@ -146,3 +146,19 @@ def test_flatten_response_pages(spark):
     assert [r[0] for r in quarantine.collect()] == [5]
     first = items.where(F.col("video_id") == "v1").first()
     assert first["published_at"] == dt.datetime(2025, 11, 8, 13, 4, 27)
+
+
+def test_grouped_position_matches_sorting_with_a_hot_group(spark):
+    from vitrine.functions.ranking import grouped_position
+
+    rng = random.Random(11)
+    rows = [("hot", f"c{i:05d}", rng.choice([0.2, 0.4, None])) for i in range(2000)]
+    rows += [(g, f"c{i:05d}", rng.random()) for g in ("a", "b") for i in range(5)] + [(None, "z", 0.1), (None, "y", 0.1)]
+    df = spark.createDataFrame(rows, "g string, channel_id string, score double").repartition(9)
+    order = [F.col("score").desc_nulls_last(), F.col("channel_id").asc()]
+    got = sorted((r["g"] or "", r["position"], r["channel_id"]) for r in grouped_position(df, ["g"], order).collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2] is None, -(r[2] or 0), r[1]))
+        want += [(g or "", i + 1, r[1]) for i, r in enumerate(members)]
+    assert got == sorted(want)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.ranking import global_position, group_position
+from vitrine.functions.ranking import global_position, grouped_position
 from vitrine.functions.text import content_text, fold
 from vitrine.operators.matching import match_terms
 
@@ -65,14 +65,9 @@ def brand_creator_shortlist(mentions: DataFrame, profiles: DataFrame) -> DataFra
         F.col("commercial_fit_score").desc_nulls_last(),
         F.col("channel_id").asc(),
     ]
-    return scored.select(
-        "brand_name",
-        group_position(order, ["brand_name"]),
-        "channel_id",
-        "handle",
-        "mention_count",
-        "commercial_fit_score",
-        "latest_mention_date",
+    ranked = grouped_position(scored, ["brand_name"], order)
+    return ranked.select(
+        "brand_name", "position", "channel_id", "handle", "mention_count", "commercial_fit_score", "latest_mention_date"
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.config import FitWeights
 from vitrine.functions.normalize import minmax_normalize_by_group, minmax_normalize_global
 from vitrine.functions.numeric import rate, round_half_away
-from vitrine.functions.ranking import global_position, group_position
+from vitrine.functions.ranking import global_position, group_position, grouped_position
 
 FEATURES = ("avg_relative_performance", "avg_engagement_rate", "commerce_intent_rate", "sponsor_signal_rate")
 
@@ -125,12 +125,8 @@ def topic_creator_leaderboards(profiles: DataFrame, search: DataFrame) -> DataFr
     """The topic ranking of every topic at once; position restarts per topic."""
     pairs = search.where(F.col("channel_id").isNotNull()).select("topic", "channel_id").distinct()
     scored = pairs.join(profiles.select("channel_id", "commercial_fit_score"), "channel_id", "inner")
-    return scored.select(
-        "topic",
-        group_position(score_order(), ["topic"]),
-        "channel_id",
-        "commercial_fit_score",
-    )
+    ranked = grouped_position(scored, ["topic"], score_order())
+    return ranked.select("topic", "position", "channel_id", "commercial_fit_score")
 
 
 def leaderboard_positions(profiles: DataFrame, n: int = 50) -> DataFrame:
