@@ -46,11 +46,16 @@ def run_daily_transform(
 
     def write(name: str) -> None:
         path = f"{root.rstrip('/')}/{name}"
-        writer = layers.table(name).write.mode("overwrite")
+        df = layers.table(name)
         if name in STAGING_TABLES:
             # Staged snapshots grow by one date a day; partitioning by it lets the
-            # latest-snapshot reads of later layers prune to one folder.
-            writer = writer.partitionBy("ingested_date")
+            # latest-snapshot reads of later layers prune to one folder. Ranging the
+            # rows on (date, key) first makes each task write one or two date
+            # folders instead of a file for every date.
+            df = df.repartitionByRange(F.col("ingested_date"), F.col(df.columns[0]))
+            writer = df.write.mode("overwrite").partitionBy("ingested_date")
+        else:
+            writer = df.write.mode("overwrite")
         writer.parquet(path)
         df = spark.read.parquet(path)
         written[name] = df
