@@ -8,6 +8,8 @@ import pyarrow as pa
 
 
 def byte_values(column: pa.Array) -> Iterator[bytes]:
-    """The UTF-8 bytes of each text of a string column; a null counts as an empty text."""
-    for value in column.cast(pa.binary() if pa.types.is_string(column.type) else pa.large_binary()):
+    """The UTF-8 bytes of each text of a string column, or of each value of a binary one; a null counts as empty."""
+    if pa.types.is_string(column.type):
+        column = column.cast(pa.binary())
+    for value in column:
         yield value.as_py() or b""

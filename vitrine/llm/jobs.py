@@ -5,10 +5,15 @@ Each applies one operator of this package to a whole table, with the settings us
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import kd_shards, mixing, segment_search, simhash
+from vitrine.llm import byte_bpe, kd_shards, mixing, repetition, segment_search, simhash, warc
+from vitrine.session import scratch_path
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +47,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes in which sources reach their target shares."""
     return mixing.mix_amounts(_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document and digests of its ids and of the text decoded from them.
+
+    ``tokenizer_dir`` holds the rank file; it defaults to the environment variable TOKENIZER_DIR.
+    """
+    ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return byte_bpe.round_trip_digests(_table(spark, folder, "documents"), ranks)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in freshly written web archives says: stored in full, or a revisit of an equal page."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    found = warc.resolved(warc.read_archives(spark, path))
+    return found.select("page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the rules on length and repetition, with the counts behind the verdicts."""
+    return repetition.repetition_rules(_table(spark, folder, "documents"))
