@@ -44,17 +44,16 @@ def test_short_and_long_words_merge_alike(ranks):
 def test_digests_and_tokens_of_a_table(spark, ranks):
     rows = [(i, t, i) for i, t in enumerate(texts())] + [(None, None, 0), (0, "twice", None), (0, "twice", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
-    got = sorted(map(tuple, byte_bpe.round_trip_digests(docs, ranks).collect()), key=str)
+    encoded = byte_bpe.encode_documents(docs, ranks)
+    got = sorted(map(tuple, encoded.drop("tokens").collect()), key=str)
     want = []
     for i, text, _ in rows:
         ids = byte_bpe.Encoder(ranks).encode(text or "")
         want.append((i, len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()))
     assert got == sorted(want, key=str)
-    encoded = byte_bpe.encode_documents(docs, ranks)
-    assert encoded.columns == ["doc_id", "text", "n_tokens", "tokens"]
     table = byte_bpe.pieces(ranks)
-    assert all(byte_bpe.decode(r["tokens"], table) == (r["text"] or "").encode() for r in encoded.collect())
-    assert byte_bpe.round_trip_digests(docs.limit(0), ranks).count() == 0
+    assert all(hashlib.sha256(byte_bpe.decode(r["tokens"], table)).hexdigest() == r["decoded_sha256"] for r in encoded.collect())
+    assert byte_bpe.encode_documents(docs.limit(0), ranks, tokens=False).count() == 0
 
 
 def test_rank_file_lines(tmp_path):

@@ -131,46 +131,32 @@ def decode(ids: Iterable[int], table: list[bytes]) -> bytes:
     return b"".join([table[i] for i in ids])
 
 
-def _mapped(docs: DataFrame, text: str, ranks: dict[bytes, int], added: dict[str, pa.DataType], compute) -> DataFrame:
-    """``docs`` with columns computed from each text's ids, appended in the same pass; the input columns stay as they are."""
-    inner = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
-    names, at = inner.columns, docs.columns.index(text)
+def encode_documents(
+    docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text", tokens: bool = True
+) -> DataFrame:
+    """Rows (doc_id, n_tokens, ids_sha256, decoded_sha256, tokens), one per row of ``docs``: each whole text encoded and decoded again.
+
+    The first digest is of the ids as little-endian unsigned 32-bit integers, the second of the bytes decoded from them, so
+    that it equals the digest of the text if nothing was lost. ``tokens`` are the ids; they can be left out. Null texts count as
+    empty and have no tokens.
+    """
     table = docs.sparkSession.sparkContext.broadcast(ranks)
+    kinds = [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
+    kinds += [("tokens", pa.list_(pa.int32()))] * tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, by_id = Encoder(table.value), pieces(table.value)
         for batch in batches:
-            rows = [compute(encoder.encode(value.as_py() or ""), by_id) for value in batch.column(at)]
-            columns = list(zip(*rows)) if rows else [[] for _ in added]
-            arrays = [pa.array(values, kind) for values, kind in zip(columns, added.values())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], [*names, *added])
-
-    kinds = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int32()): "array<int>"}
-    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in inner.schema] + [f"{n} {kinds[k]}" for n, k in added.items()])
-    return inner.mapInArrow(run, schema)
-
-
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
-    """The columns of ``docs`` and ``tokens``, the ids of each whole text. Null and empty texts have no tokens.
-
-    A column of ``docs`` that is called ``tokens`` already is replaced.
-    """
-    docs = docs.drop("tokens")
-    out = _mapped(docs, text, ranks, {"tokens": pa.list_(pa.int32())}, lambda ids, _: (np.frombuffer(ids, "<i4"),))
-    return out.toDF(*docs.columns, "tokens")
-
-
-def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (doc_id, n_tokens, ids_sha256, decoded_sha256), one per row of ``docs``: what each text encodes to and back.
-
-    The first digest is of the ids as little-endian unsigned 32-bit integers, the second of the bytes decoded from them. Null
-    texts count as empty.
-    """
-
-    def digests(ids: bytes, by_id: list[bytes]) -> tuple[int, str, str]:
-        back = decode(np.frombuffer(ids, "<u4").tolist(), by_id)
-        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(back).hexdigest()
-
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    added = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
-    return _mapped(rows, "text", ranks, added, digests).select(F.col("c0").alias("doc_id"), *added)
+            rows = []
+            for value in batch.column(1):
+                packed = encoder.encode(value.as_py() or "")
+                ids = np.frombuffer(packed, "<i4")
+                back = decode(ids.tolist(), by_id)
+                rows.append((len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(back).hexdigest(), ids))
+            columns = list(zip(*rows)) or [()] * 4
+            arrays = [pa.array(values, kind) for values, (_, kind) in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["doc_id", *[name for name, _ in kinds]])
+
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", tokens array<int>" * tokens
+    return rows.mapInArrow(run, schema)

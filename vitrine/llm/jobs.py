@@ -10,10 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, kd_shards, mixing, repetition, segment_search, simhash, warc
+from vitrine.llm import byte_bpe, kd_shards, license_scan, lsa_quality, mixing, repetition, segment_search, simhash, toxicity, warc
+from vitrine.llm.license_texts import NOTICES
 from vitrine.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Documents at least this likely to be toxic are rejected; about a tenth of all are toxic.
+TOXIC = 0.2
+# Documents with a lower quality score are rejected.
+GOOD = 0.3
+# A fifth of the labels is kept out of all fitting, to measure the models on.
+HELD_OUT = "crc32(cast({} as string)) % 5 = 0".format
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,13 +56,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_amounts(_table(spark, folder, "documents"))
 
 
+def token_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    """The rank table in ``tokenizer_dir``, by default the folder that the environment variable TOKENIZER_DIR names."""
+    return byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document and digests of its ids and of the text decoded from them.
 
     ``tokenizer_dir`` holds the rank file; it defaults to the environment variable TOKENIZER_DIR.
     """
-    ranks = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return byte_bpe.round_trip_digests(_table(spark, folder, "documents"), ranks)
+    return byte_bpe.encode_documents(_table(spark, folder, "documents"), token_ranks(tokenizer_dir), tokens=False)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +80,36 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the rules on length and repetition, with the counts behind the verdicts."""
     return repetition.repetition_rules(_table(spark, folder, "documents"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with how much of it is there and where."""
+    return license_scan.scan_licences(_table(spark, folder, "documents"), NOTICES)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels of four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    scored = lsa_quality.with_quality(docs.select("doc_id", "text"), quality_vote(docs, _table(spark, folder, "labels")), name="score")
+    return scored.select(
+        "doc_id", F.expr(HELD_OUT("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted")
+    )
+
+
+def quality_vote(docs: DataFrame, labels: DataFrame) -> lsa_quality.LatentVote:
+    """The quality model of ``docs``, fitted without the labels that are held out."""
+    return lsa_quality.fit_quality(docs, labels, usable=~F.expr(HELD_OUT("key")))
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the expected severity (0 to 2), the probability of toxicity, and whether it is rejected for it."""
+    docs = _table(spark, folder, "documents")
+    scored = toxicity.with_severity(docs.select("doc_id", "text"), severity_model(docs, _table(spark, folder, "labels")), name="s")
+    return scored.select(
+        "doc_id", F.col("s.grade").alias("severity"), F.col("s.toxic").alias("probability"), (F.col("s.toxic") >= TOXIC).alias("toxic")
+    )
+
+
+def severity_model(docs: DataFrame, labels: DataFrame) -> toxicity.SeverityModel:
+    """The toxicity model of ``docs``, fitted without the labels that are held out."""
+    return toxicity.fit_severity(docs, labels, usable=~F.expr(HELD_OUT("key")))

@@ -106,9 +106,13 @@ class Scanner:
                 matches, first, last = align(notice, words, offset)
                 if matches >= self.min_coverage * len(notice) and first > done:
                     spans = spans or [m.span() for m in WORD.finditer(text)]
-                    found.append((licence, number, matches / len(notice), spans[first][0], spans[last][1]))
+                    found.append((matches, licence, number, matches / len(notice), spans[first][0], spans[last][1]))
                     done = last
-        return sorted(found, key=lambda x: x[3:])
+        best: list[tuple] = []
+        for match in sorted(found, key=lambda x: (-x[0], -x[3], x[4], x[2])):
+            if all(match[5] <= other[3] or match[4] >= other[4] for other in best):
+                best.append(match[1:])
+        return sorted(best, key=lambda x: x[3])
 
 
 def scan_licences(
@@ -117,8 +121,8 @@ def scan_licences(
     """Rows (doc_id, licence, notice, coverage, start, end), one per notice found in a document.
 
     ``notice`` is the number of the notice in the list, ``coverage`` the share of its words found in order (at least
-    ``min_coverage``), ``start`` and ``end`` the span in the text, in characters. Notices that contain each other are all
-    reported. Documents without a notice, null and empty texts give no rows; repeated rows are scanned each.
+    ``min_coverage``), ``start`` and ``end`` the span in the text, in characters. Of notices
+    that overlap, the one with the most words found is reported. Documents without a notice, null and empty texts give no rows; repeated rows are scanned each.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
