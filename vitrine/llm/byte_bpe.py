@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Words remembered by a task; beyond that it forgets them all and starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 # Longer words are merged with a heap, whose cost does not grow with the square of the length.
 SHORT = 64
 

@@ -14,9 +14,9 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ DIMENSIONS = 32
 TERMS = 1000
 MIN_DOCUMENTS = 3
 NEIGHBOURS = 25
-BLOCK = 512
-REMEMBERED = 500_000
+BLOCK = 256
+# Words whose looks are remembered by a task.
+REMEMBERED = 200_000
 LOOKS = [(re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[A-Z]{2,}"), "AA"), (re.compile(r"\d+"), "0"), (re.compile(r"([^\w\s])\1+"), r"\1\1")]
 
 
@@ -82,16 +83,18 @@ class LatentVote:
         found = self.matrix(counted) @ self.directions
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
-    def scores(self, texts: list[str]) -> np.ndarray:
+    def scores(self, texts: Iterator[str]) -> np.ndarray:
         """From 0 to 1, higher for better texts; 0 for texts that resemble no labelled document."""
-        out = np.zeros(len(texts))
-        count = min(NEIGHBOURS, len(self.labels))
-        for i in range(0, len(texts) if count else 0, BLOCK):
-            near = self.place([terms(t, self.known) for t in texts[i : i + BLOCK]]) @ self.vectors.T
+        count, out = min(NEIGHBOURS, len(self.labels)), [np.zeros(0)]
+        for block in batched(texts, BLOCK):
+            if not count:
+                out.append(np.zeros(len(block)))
+                continue
+            near = self.place([terms(t, self.known) for t in block]) @ self.vectors.T
             best = np.argpartition(near, -count, axis=1)[:, -count:]
             weight = np.maximum(np.take_along_axis(near, best, axis=1), 0).astype(float) ** 4
-            out[i : i + BLOCK] = (weight * self.labels[best]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12)
-        return np.clip(out, 0, 1)
+            out.append((weight * self.labels[best]).sum(axis=1) / np.maximum(weight.sum(axis=1), 1e-12))
+        return np.clip(np.concatenate(out), 0, 1)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", usable=None) -> LatentVote:
@@ -131,9 +134,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text
 def with_quality(docs: DataFrame, vote: LatentVote, text: str = "text", name: str = "quality_score") -> DataFrame:
     """``docs`` with the column ``name``, the score of each whole text. Null texts count as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for part in texts:
-            yield pd.Series(vote.scores(part.fillna("").tolist()))
+    @F.arrow_udf("double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            yield pa.array(vote.scores(t.as_py() or "" for t in part), pa.float64())
 
     return docs.withColumn(name, score(F.col(text).cast("string")))

@@ -21,7 +21,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -36,7 +35,8 @@ SAMPLE = 20_000
 MAX_FEATURES = 4000
 MIN_DOCUMENTS = 3
 TELLING = 0.5
-REMEMBERED = 500_000
+# Words whose features are remembered by a task; beyond that it forgets them all and starts anew.
+REMEMBERED = 200_000
 
 
 def features_of(word: str) -> list[str]:
@@ -174,10 +174,12 @@ def with_severity(docs: DataFrame, model: SeverityModel, text: str = "text", nam
     Null and empty texts are scored like texts without any feature of the model.
     """
 
-    @F.pandas_udf("grade double, toxic double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for part in texts:
-            grade, toxic = model.severity(part.fillna(""))
-            yield pd.DataFrame({"grade": grade, "toxic": toxic})
+    kind = pa.struct([("grade", pa.float64()), ("toxic", pa.float64())])
+
+    @F.arrow_udf("grade double, toxic double")
+    def score(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            grade, toxic = model.severity(t.as_py() or "" for t in part)
+            yield pa.StructArray.from_arrays([pa.array(grade), pa.array(toxic)], fields=list(kind))
 
     return docs.withColumn(name, score(F.col(text).cast("string")))
