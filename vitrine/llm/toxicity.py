@@ -7,8 +7,8 @@ threshold between neighbouring grades:
 
 so the weights are shared by all grades. Its output is the expected grade and the
 probability of any toxicity. Features are whole words and their first three to seven letters, which also
-catches inflected and compounded forms; only those whose document frequency sets
-toxic documents apart are kept.
+catches inflected and compounded forms; only those that are clearly more frequent in
+toxic documents are kept, so that long clean passages do not outweigh toxic ones.
 
 Labels only say whether a document is toxic. Toxic documents count as grade 2 when the
 share of their words that carry the most telling features is above that of the median toxic document.
@@ -34,6 +34,8 @@ STARTS = range(3, 8)
 SAMPLE = 20_000
 MAX_FEATURES = 4000
 MIN_DOCUMENTS = 3
+# Standard errors by which a feature must be more frequent among toxic documents than among clean ones.
+MIN_APART = 2
 TELLING = 0.5
 # Words whose features are remembered by a task; beyond that it forgets them all and starts anew.
 REMEMBERED = 200_000
@@ -51,7 +53,7 @@ def _grade_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarr
 
 
 def fit_ordinal(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, features: int, penalty: float = 1e-4, steps: int = 400
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.ndarray, features: int, penalty: float = 1e-3, steps: int = 400
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the cumulative-link model, by gradient steps on its penalised likelihood.
 
@@ -113,7 +115,7 @@ class SeverityModel:
 
 
 def _telling_features(sample: DataFrame) -> dict[str, float]:
-    """The features whose share of toxic documents differs most, in standard errors, from that of clean ones."""
+    """The features that are most clearly more frequent in toxic documents, with the difference in standard errors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,7 +132,7 @@ def _telling_features(sample: DataFrame) -> dict[str, float]:
     p, q, all_ = F.col("toxic") / toxic, (F.col("n") - F.col("toxic")) / clean, (F.col("n") + 1) / (toxic + clean + 2)
     apart = (p - q) / F.sqrt(all_ * (1 - all_) * (1 / toxic + 1 / clean))
     best = met.where(F.col("n") >= MIN_DOCUMENTS).select("feature", apart.alias("apart"))
-    best = best.orderBy(F.desc(F.abs("apart")), "feature").limit(MAX_FEATURES)
+    best = best.where(F.col("apart") > MIN_APART).orderBy(F.desc("apart"), "feature").limit(MAX_FEATURES)
     return {r["feature"]: r["apart"] for r in best.collect()}
 
 
