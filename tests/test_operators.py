@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.ranking import global_position
 from vitrine.functions.text import content_text, contains_any, normalise_handle
-from vitrine.operators.matching import match_terms, prefix_join
+from vitrine.operators.matching import match_terms
 from vitrine.operators.signals import channel_baseline, lower_median
 from vitrine.sources.pages import flatten_response_pages
 
@@ -76,7 +76,7 @@ def test_global_position_matches_sorting(spark):
     assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(want)]
 
 
-def test_prefix_join_equals_broadcast_matching(spark):
+def test_matching_is_the_same_in_blocks_of_any_size(spark):
     docs = spark.createDataFrame(
         [
             ("d1", "nota notalar"),
@@ -92,9 +92,8 @@ def test_prefix_join_equals_broadcast_matching(spark):
         [("nota",), ("pure 100%",), ("skin_lab",), ("l'oréal",), ("a",), ("ab",), ("zzz",)], "term_key string"
     )
     brute = sorted((d, t) for d, text in docs.collect() for (t,) in terms.collect() if t in text)
-    via_prefix = sorted((r["doc"], r["term_key"]) for r in prefix_join(docs, terms).collect())
-    via_broadcast = sorted((r["doc"], r["term_key"]) for r in match_terms(docs, terms, 100).collect())
-    assert via_prefix == brute == via_broadcast
+    for block in (2, 3, 100):
+        assert sorted((r["doc"], r["term_key"]) for r in match_terms(docs, terms, block).collect()) == brute
 
 
 def test_text_folding_and_phrase_flags(spark):

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from vitrine.plans.transform import run_daily_transform
 from vitrine.session import scratch_path
 from vitrine.sources.batches import BatchExistsError, load_batches, raw_batch_scan, raw_batch_sink
+from vitrine.sources.fs import FileSystem
+from vitrine.sources.pages import flatten_response_pages
 from vitrine.sources.schemas import RAW_VIDEO_SCHEMA
 from vitrine.sources.tables import Tables
 
@@ -80,3 +82,28 @@ def test_clean_staging_builds_every_table_and_checks_marts(spark, sf0001, tmp_pa
     assert [r for r in checks if r["check_name"] == "range"][0]["passed"] is True
     again = run_daily_transform(Tables(spark, folder), out)
     assert sorted(map(tuple, first.status.collect())) == sorted(map(tuple, again.status.collect()))
+
+
+def test_rebuild_with_an_empty_search_table(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    tables.__dict__["raw_search"] = tables.raw_search.limit(0)
+    result = run_daily_transform(tables, str(tmp_path / "rebuilt"))
+    assert result.status.count() == 9 and result.checks.count() == 32
+
+
+def test_quarantine_takes_bodies_with_text_after_them(spark):
+    bodies = [(1, '{"items": []}'), (2, '{"items": []} xyz'), (3, ""), (4, '{"items": [{"id": "v"}]}'), (5, "{}, {}")]
+    pages = spark.createDataFrame([(i, "videos", b) for i, b in bodies], "page_id long, endpoint string, body string")
+    items, quarantine = flatten_response_pages(pages)
+    assert [r["page_id"] for r in items.collect()] == [4]
+    assert sorted(r["page_id"] for r in quarantine.collect()) == [2, 3, 5]
+
+
+def test_a_batch_folder_that_appears_meanwhile_is_left_alone(spark, tmp_path):
+    for name in ("new", "old"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part").write_text(name)
+    fs = FileSystem(spark, str(tmp_path))
+    assert not fs.move_new(str(tmp_path / "new"), str(tmp_path / "old"))
+    assert (tmp_path / "old" / "part").read_text() == "old"
+    assert fs.move_new(str(tmp_path / "new"), str(tmp_path / "free")) and (tmp_path / "free" / "part").read_text() == "new"

@@ -17,10 +17,11 @@ from vitrine.operators.staging import greatest_date, keyed_dates, snapshot_dedup
 
 def video_view_velocity(raw_videos: DataFrame) -> DataFrame:
     """Per latest-snapshot video: views gained since its previous snapshot and the gain per day of load time."""
-    staged = snapshot_dedup(stg_videos_with_load_time(raw_videos), ["video_id", "ingested_date"], survivor_order())
     latest_date = greatest_date(keyed_dates(raw_videos, F.col("id")))
-    latest_ids = staged.where(F.col("ingested_date") == latest_date).select("video_id")
-    history = staged.join(latest_ids, "video_id", "left_semi").select(
+    latest_ids = raw_videos.where(F.col("ingested_date") == latest_date).select("id")
+    rows = raw_videos.join(latest_ids, "id", "left_semi")
+    staged = snapshot_dedup(stg_videos_with_load_time(rows), ["video_id", "ingested_date"], survivor_order())
+    history = staged.select(
         "video_id", "channel_id", "ingested_date", "view_count", "_loaded_at"
     )
     w = Window.partitionBy("video_id").orderBy("ingested_date")

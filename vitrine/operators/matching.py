@@ -1,57 +1,32 @@
 """Substring matching of a term list against document text.
 
-With a term list whose checked size is small, the terms are broadcast and each
-document is tested against each term. A larger list is matched through an
-equi-join on the first characters of each term: every distinct substring of
-that length in a document is a candidate start, and candidates are confirmed
-with the full substring test. Neither path pairs every document with every
-term through a shuffle.
+Terms are broadcast in blocks of a bounded number and each document is tested
+against each term of a block, so document text is never shuffled and the
+catalogue may have any size.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Length of the term prefix used as the join key for large term lists.
-PREFIX = 3
-
-
-def prefix_join(docs: DataFrame, terms: DataFrame, text: str = "text", key: str = "term_key") -> DataFrame:
-    """Exact ``text contains key`` pairs through an equi-join on key prefixes."""
-    keyed = terms.withColumn("_plen", F.least(F.length(key), F.lit(PREFIX))).withColumn(
-        "_prefix", F.substring(key, 1, PREFIX)
-    )
-    lengths = sorted(r[0] for r in keyed.select("_plen").distinct().collect())
-    parts = []
-    for n in lengths:
-        grams = docs.withColumn(
-            "_gram",
-            F.explode(
-                F.array_distinct(
-                    F.transform(
-                        F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(n - 1), F.lit(1))),
-                        lambda i: F.substring(F.col(text), i, n),
-                    )
-                )
-            ),
-        )
-        cands = grams.join(keyed.where(F.col("_plen") == n), F.col("_gram") == F.col("_prefix"), "inner")
-        parts.append(cands.where(F.col(text).contains(F.col(key))).drop("_gram", "_prefix", "_plen"))
-    if not parts:
-        return docs.join(terms, F.lit(False), "inner")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+from vitrine.functions.ranking import global_position
 
 
 def match_terms(docs: DataFrame, terms: DataFrame, max_broadcast: int, text: str = "text", key: str = "term_key") -> DataFrame:
     """All (document, term) pairs where the document text contains the term key.
 
     ``terms`` must have distinct keys per payload; a document matches a term at
-    most once.
+    most once. At most ``max_broadcast`` terms are broadcast at a time.
     """
-    if terms.count() <= max_broadcast:
-        return docs.join(F.broadcast(terms), F.col(text).contains(F.col(key)), "inner")
-    return prefix_join(docs, terms, text, key)
+    blocks = -(-terms.count() // max_broadcast)
+    if blocks <= 1:
+        parts = [terms]
+    else:
+        numbered = global_position(terms, [F.col(c).asc_nulls_last() for c in (key, *terms.columns)], "_position")
+        block = F.floor((F.col("_position") - 1) / max_broadcast)
+        parts = [numbered.where(block == i).drop("_position") for i in range(blocks)]
+    contains = F.col(text).contains(F.col(key))
+    return reduce(DataFrame.unionByName, [docs.join(F.broadcast(part), contains, "inner") for part in parts])

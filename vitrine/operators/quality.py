@@ -336,7 +336,8 @@ def daily_volume_gaps(
     counts = tagged.groupBy("entity", "ingested_date").agg(F.count(F.lit(1)).alias("row_count"))
     lo = F.lit(start).cast("date") if start is not None else F.min("ingested_date")
     hi = F.lit(end).cast("date") if end is not None else F.max("ingested_date")
-    bounds = counts.groupBy("entity").agg(lo.alias("_lo"), hi.alias("_hi"))
+    names = counts.sparkSession.createDataFrame([("videos",), ("channels",), ("search",)], "entity string")
+    bounds = names.join(counts, "entity", "left").groupBy("entity").agg(lo.alias("_lo"), hi.alias("_hi"))
     calendar = bounds.select("entity", F.explode(F.sequence("_lo", "_hi")).alias("ingested_date"))
     days = calendar.join(counts, ["entity", "ingested_date"], "left").withColumn(
         "row_count", F.coalesce(F.col("row_count"), F.lit(0)).cast("long")
@@ -351,13 +352,14 @@ def daily_volume_gaps(
 
 def _duplicate_counts(df: DataFrame, entity: str, key: list[Column]) -> DataFrame:
     """Per snapshot date of one raw table: rows, exact repeats, keyless rows and conflicting keys."""
-    cols = df.columns
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = distinct_rows.select(
+    digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    keys = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)])
+    rows = df.select("ingested_date", keys.alias("_key"), digest.alias("_row"))
+    keyed = rows.groupBy("ingested_date", "_key", "_row").agg(F.count(F.lit(1)).alias("_copies")).select(
         "ingested_date",
         "_copies",
-        F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)]).alias("_key"),
-        reduce(lambda a, b: a | b, [k.isNull() for k in key]).alias("_null_key"),
+        "_key",
+        reduce(lambda a, b: a | b, [F.col(f"_key.k{i}").isNull() for i in range(len(key))]).alias("_null_key"),
     )
     per_key = keyed.groupBy("ingested_date", "_key", "_null_key").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows")
@@ -373,8 +375,8 @@ def _duplicate_counts(df: DataFrame, entity: str, key: list[Column]) -> DataFram
 def raw_duplicate_report(videos: DataFrame, channels: DataFrame, search: DataFrame) -> DataFrame:
     """Per raw table and snapshot date: total rows, exact repeats, keyless rows and conflicting keys.
 
-    Rows are first collapsed to distinct rows with a copy count (map-side
-    combined), so the later steps see each distinct row once.
+    Rows are first reduced to their key and a digest of all columns and counted (map-side
+    combined), so no text is shuffled and the later steps see each distinct row once.
     """
     return union_all(
         [

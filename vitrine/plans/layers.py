@@ -102,14 +102,21 @@ class Layers:
             return staging.latest_snapshot(self.stg_channels)
         return staging.latest_channels(self.tables.raw_channels)
 
+    @cached_property
+    def _baseline_videos(self) -> DataFrame:
+        """What the baselines need of the latest videos; only these columns are written for them."""
+        if "_shared_latest_videos" in self.__dict__ or "latest_videos" in self._given or not self.pinned:
+            return self.shared("latest_videos")
+        return materialize(self.latest_videos.select("channel_id", "published_at", "view_count"), "baseline-videos")
+
     # intermediate
     @cached_property
     def channel_baseline(self) -> DataFrame:
-        return signals.channel_baseline(self.shared("latest_videos"), self.as_of, self.settings.baseline_days)
+        return signals.channel_baseline(self._baseline_videos, self.as_of, self.settings.baseline_days)
 
     @cached_property
     def channel_baseline_approx(self) -> DataFrame:
-        return signals.channel_baseline_approx(self.shared("latest_videos"), self.as_of, self.settings.baseline_days)
+        return signals.channel_baseline_approx(self._baseline_videos, self.as_of, self.settings.baseline_days)
 
     @cached_property
     def content_signals(self) -> DataFrame:

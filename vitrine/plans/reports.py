@@ -89,9 +89,13 @@ def leaderboard_positions(spark: SparkSession, folder: str, n: int = 50, as_of:
     return creators.leaderboard_positions(layers(spark, folder, as_of).creator_profiles, n)
 
 
-def creator_lookup(spark: SparkSession, folder: str, channel_id: str | None = None, as_of: Instant | None = None) -> DataFrame:
+# Stands for the creator at the top of the leaderboard; a NULL id matches no creator.
+TOP_CREATOR = "(top)"
+
+
+def creator_lookup(spark: SparkSession, folder: str, channel_id: str | None = TOP_CREATOR, as_of: Instant | None = None) -> DataFrame:
     profiles = layers(spark, folder, as_of).shared("creator_profiles")
-    key = top_creator(profiles) if channel_id is None else channel_id
+    key = top_creator(profiles) if channel_id == TOP_CREATOR else channel_id
     return creators.creator_lookup(profiles, key)
 
 
@@ -199,7 +203,7 @@ def _built_tables(ly: Layers) -> dict[str, DataFrame]:
         "category_trending",
         "brand_mentions",
     )
-    return {n: ly.table(n) for n in names}
+    return {n: ly.shared(n) for n in names}
 
 
 def check_not_null(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
@@ -208,7 +212,7 @@ def check_not_null(spark: SparkSession, folder: str, as_of: Instant | None = Non
 
 def check_unique(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
     ly = layers(spark, folder, as_of)
-    tables = {n: ly.table(n) for n in quality.UNIQUE_COLUMNS}
+    tables = {n: ly.shared(n) for n in quality.UNIQUE_COLUMNS}
     return quality.unique_report(tables)
 
 

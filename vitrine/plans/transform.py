@@ -57,7 +57,7 @@ def run_daily_transform(
         else:
             writer = df.write.mode("overwrite")
         writer.parquet(path)
-        df = spark.read.parquet(path)
+        df = spark.read.schema(df.schema).parquet(path)  # a table without rows has no file to tell its columns
         written[name] = df
         layers.use(name, df)
         status.append((name, "built", df.count()))

@@ -8,11 +8,14 @@ is missing and Spark runs in local mode.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.sources.fs import FileSystem
+
 
 def local_session(cores: int = 8, app: str = "vitrine", shuffle_partitions: int | None = None) -> SparkSession:
     """A local-mode session with the settings the library assumes: UTC, ANSI, AQE, no UI."""
@@ -80,13 +83,30 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+_written: list[tuple[SparkSession, str]] = []
+
+
+@atexit.register
+def remove_scratch() -> None:
+    """Delete the tables that ``materialize`` has written in this run; frames that read them can't be used afterwards.
+
+    Runs by itself when Python exits before Spark was stopped.
+    """
+    while _written:
+        spark, path = _written.pop()
+        if spark.sparkContext._jsc is not None:
+            FileSystem(spark, path).delete_own(path)
+
+
+def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh scratch folder and return a frame reading it.
 
     This cuts the lineage: later plans start from the written files, so they
-    neither repeat the work nor depend on executors that may be gone.
+    neither repeat the work nor depend on executors that may be gone. ``options`` go to
+    the Parquet writer.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
+    _written.append((spark, path))
     return spark.read.parquet(path)

@@ -66,7 +66,7 @@ def raw_batch_sink(df: DataFrame, root: str, entity: str, category: str = "beaut
         )
         for d, (path, n) in sorted(todo.items()):
             fs.mkdirs(path.rsplit("/", 1)[0])
-            if not fs.rename(f"{incoming}/_batch={d.isoformat()}", path):
+            if not fs.move_new(f"{incoming}/_batch={d.isoformat()}", path):
                 taken.append(d)
                 continue
             written.append((entity, d, path, n))
@@ -105,21 +105,27 @@ def load_batches(
     raw_root: str,
     entities: tuple[str, ...] = ("videos", "channels", "search"),
     category: str = "beauty",
+    run_date: date | str | None = None,
 ) -> DataFrame:
-    """Append every landed batch unchanged to its entity's raw table, partitioned by snapshot date.
+    """Append every landed batch, or only those of ``run_date``, unchanged to its entity's raw table, partitioned by snapshot date.
 
     Rows are neither filtered nor repaired: repeats, keyless rows and late
     batches are appended as they come. Returns one row per loaded batch with the
-    rows it added and the rows of the entity's raw table after the load.
+    rows it added and the rows of the entity's raw table after the load. A table that the
+    incremental ingest writes is refused: readers of such a table see only the stream's own files.
     """
     for e in entities:
         check_entity(e)
     reports = []
     for entity in entities:
         folders = landed_batches(spark, landing_root, entity, category)
+        if run_date is not None:
+            folders = [f for f in folders if f.rstrip("/").endswith(f"/{run_date}")]
         if not folders:
             continue
         table = f"{raw_root.rstrip('/')}/{RAW_TABLE_OF_ENTITY[entity]}"
+        if FileSystem(spark, table).exists(f"{table}/_spark_metadata"):
+            raise RuntimeError(f"{table} is written by the incremental ingest; load batches into another table")
         batch = spark.read.schema(RAW_SCHEMAS[entity]).options(**JSON_OPTIONS).json(folders)
         batch = batch.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1))
         added = batch.groupBy(F.to_date("_batch").alias("ingested_date")).agg(F.count(F.lit(1)).alias("rows_loaded"))

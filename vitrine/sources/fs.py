@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +10,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._spark = spark
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self._conf)
 
@@ -24,6 +26,19 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._p(src), self._p(dst)))
 
+    def move_new(self, src: str, dst: str) -> bool:
+        """Move a folder to a path that must not exist yet; false, with nothing moved, if it does."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.NONE
+        try:
+            hadoop.FileContext.getFileContext(self._p(dst).toUri(), self._conf).rename(self._p(src), self._p(dst), options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in str(error.java_exception.getClass()):
+                raise
+            return False
+        return True
+
     def delete_own(self, path: str) -> None:
         """Remove a folder this process created in the same run."""
         self._fs.delete(self._p(path), True)

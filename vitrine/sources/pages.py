@@ -19,8 +19,11 @@ def _get(item, path: str, type_: str):
 def flatten_response_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (items, quarantine): one row per item of each distinct page, and page ids with invalid JSON."""
     distinct_pages = pages.dropDuplicates(["page_id"]).select(
-        "page_id", "endpoint", F.try_parse_json("body").alias("_v")
+        "page_id", "endpoint", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))).alias("_whole")
     )
+    # Inside brackets, a valid body is exactly one element; text after it or an empty body is not.
+    elements = _get(F.col("_whole"), "$", "array<variant>")
+    distinct_pages = distinct_pages.select("page_id", "endpoint", F.when(F.size(elements) == 1, elements[0]).alias("_v"))
     quarantine = distinct_pages.where(F.col("_v").isNull()).select("page_id")
     exploded = distinct_pages.where(F.col("_v").isNotNull()).select(
         "page_id", "endpoint", F.posexplode(_get(F.col("_v"), "$.items", "array<variant>")).alias("item_pos", "_item")
