@@ -174,7 +174,7 @@ class Mix:
 
 def numbered_rows(df: DataFrame) -> DataFrame:
     """The rows with a unique ``row``, written down so that the numbers hold in later reads."""
-    return materialize(df.withColumn("row", F.monotonically_increasing_id()), "mix-rows")
+    return materialize(df.withColumn("row", F.monotonically_increasing_id()), "mix-rows", compression="zstd")
 
 
 def mix_amounts(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text", **options) -> DataFrame:
