@@ -164,7 +164,8 @@ class Mix:
             F.explode(F.sequence(F.floor(F.col("start") / b), F.floor((end - 1) / b))).alias("block"),
         )
         uses = self.slots.groupBy("number", "block").agg(F.count(F.lit(1)).alias("uses"))
-        return spans.join(uses, ["number", "block"]).select(
+        # Spark takes the exploded slots for as small as the draws they come from; there is one row per block, so no broadcast.
+        return spans.join(uses.hint("merge"), ["number", "block"]).select(
             "row",
             (F.greatest(F.col("start"), F.col("block") * b) - F.col("start")).alias("first_word"),
             (F.least(F.col("end"), (F.col("block") + 1) * b) - F.col("start")).alias("last_word"),
