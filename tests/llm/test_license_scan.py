@@ -32,6 +32,37 @@ def test_changed_notices_need_most_of_their_words(filler):
         assert [f[0] for f in Scanner(NOTICES, 0.8).scan(" ".join([filler(50), *changed, filler(50)]))] == expected
 
 
+@pytest.mark.parametrize(
+    "text, licence",
+    [
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("Licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("Licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("This work is licensed under the GNU Affero General Public License, version 3.0.", "AGPL-3.0"),
+        ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+        ("Released under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.", "CC-BY-SA-3.0"),
+        ("Licensed under CC BY-SA 4.0. Licensed under CC BY 4.0.", "CC-BY-SA-4.0 CC-BY-4.0"),
+        ("SPDX-License-Identifier: LGPL-3.0-or-later", "LGPL-3.0"),
+        ("Released under the BSD 2-Clause License.", "BSD-2-Clause"),
+        ("Licensed under the Sample License.", ""),
+    ],
+)
+def test_relatives_are_told_apart(text, licence, filler):
+    found = Scanner(NOTICES, 0.8).scan(f"{filler(20)} {text} {filler(20)}")
+    assert " ".join(f[0] for f in found) == licence
+
+
+def test_headers_of_the_gnu_licences_are_told_apart():
+    headers = [(licence, text) for licence, text in NOTICES if text.startswith("This") and "WARRANTY" in text]
+    assert {licence for licence, _ in headers} == {"GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"}
+    for licence, text in headers:
+        changed = text.replace("it will be useful", "somebody needs it")
+        assert [f[0] for f in Scanner(NOTICES, 0.8).scan(changed)] == [licence]
+        others = [h for h in headers if h[0] != licence]
+        assert Scanner(others, 0.8).scan(changed) == []
+
+
 def test_table_with_repeats_nulls_and_long_texts(spark, filler):
     text = f"{filler(30)} {NOTICES[0][1]} {filler(40)} {NOTICES[3][1]} {filler(5)} {NOTICES[0][1]}"
     rows = [(1, text), (1, text), (2, None), (3, ""), (4, "license"), (None, NOTICES[12][1]), (5, filler(100_000) + NOTICES[5][1])]

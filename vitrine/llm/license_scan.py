@@ -4,7 +4,8 @@ Every run of ``GRAM`` words is hashed, and of every ``WINDOW`` neighbouring hash
 smallest is kept as a fingerprint, so that any ``GRAM + WINDOW - 1`` words in common
 give a common fingerprint. An inverted index leads from the fingerprints of the notices to
 their places. A document that shares some is aligned with the notice word by word,
-within a band around the place where they meet; words may be missing, added or replaced. Notices are a
+within a band around the place where they meet; words may be missing, added or replaced, but not those
+that tell a licence from its relatives: its name, its version, and words such as Lesser or NonCommercial. Notices are a
 short fixed list, so the index travels to the tasks; documents never meet each other.
 """
 
@@ -20,12 +21,36 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.license_texts import NAMES, QUALIFIERS
+
 GRAM = 3
 WINDOW = 2
 # Words that may be added or missing before the alignment leaves the band.
 BAND = 12
 BASE = np.uint64(0x9E3779B97F4A7C15)
-WORD = regex.compile(r"[\p{L}\p{N}]+")
+# A version number is one word.
+WORD = regex.compile(r"[vV]?\p{N}+(?:\.\p{N}+)+|[\p{L}\p{N}]+")
+VERSION = regex.compile(r"v?(\p{N}+(?:\.\p{N}+)*?)(?:\.0)*")
+
+
+def plain(word: str) -> str:
+    """The word in lower case; of version numbers, v2.0 and 2.0 are the same as 2."""
+    version = VERSION.fullmatch(word.lower())
+    return version[1] if version else word.lower()
+
+
+def split_words(text: str) -> list[str]:
+    return [w.lower() if w.isalpha() else plain(w) for w in WORD.findall(text)]
+
+
+def names_and_versions(words: list[str]) -> set[str]:
+    return {w for w in words if w in NAMES or VERSION.fullmatch(w)}
+
+
+def qualifiers(words: list[str]) -> set[str]:
+    """What the words that turn one licence into another stand for."""
+    pairs = (f"{a} {b}" for a, b in zip(words, words[1:]))
+    return {QUALIFIERS[w] for part in (words, pairs) for w in part if w in QUALIFIERS}
 
 
 def fingerprints(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,10 +72,10 @@ def fingerprints(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[at], at
 
 
-def align(notice: list[str], words: list[str], offset: int) -> tuple[int, int, int]:
+def align(notice: list[str], words: list[str], offset: int, low: int = 0) -> tuple[int, int, int]:
     """The most words of ``notice`` that ``words`` holds in order, and the first and last place where they are.
 
-    Word i of the notice may only match words from ``offset + i - BAND`` to ``offset + i + BAND``. Of alignments with as many
+    Word i of the notice may only match words from ``offset + i - BAND`` to ``offset + i + BAND``, and none before ``low``. Of alignments with as many
     matches, the one that ends first and then the one that begins last is taken, which is the shortest span.
     """
     wide = 2 * BAND + 1
@@ -63,7 +88,7 @@ def align(notice: list[str], words: list[str], offset: int) -> tuple[int, int, i
             best = row[j + 1] if j + 1 < wide else (0, 0, 0)
             if j and new[j - 1] > best:
                 best = new[j - 1]
-            if 0 <= at < len(words) and words[at] == word:
+            if low <= at < len(words) and words[at] == word:
                 matches, _, first = row[j]
                 found = (matches + 1, -at, first if matches else at)
                 best = max(best, found)
@@ -78,7 +103,8 @@ class Scanner:
 
     def __init__(self, notices: list[tuple[str, str]], min_coverage: float):
         self.min_coverage = min_coverage
-        self.notices = [(licence, [w.lower() for w in WORD.findall(text)]) for licence, text in notices]
+        self.notices = [(licence, split_words(text)) for licence, text in notices]
+        self.telling = [(names_and_versions(words), qualifiers(words)) for _, words in self.notices]
         self.index = defaultdict(list)
         for number, (_, words) in enumerate(self.notices):
             for value, at in zip(*fingerprints(words)):
@@ -87,7 +113,7 @@ class Scanner:
 
     def scan(self, text: str) -> list[tuple[str, int, float, int, int]]:
         """Per occurrence: licence, number of the notice, share of its words found, and the span in characters."""
-        words = [w.lower() for w in WORD.findall(text)]
+        words = split_words(text)
         values, places = fingerprints(words)
         near = np.searchsorted(self.keys, values)
         hits = np.flatnonzero(self.keys[np.minimum(near, len(self.keys) - 1)] == values) if len(self.keys) else []
@@ -98,16 +124,24 @@ class Scanner:
         found, spans = [], None
         for number, starts in offsets.items():
             licence, notice = self.notices[number]
-            done, tried = -1, None
-            for offset in sorted(starts):
-                if tried is not None and offset - tried <= BAND // 2 or offset + len(notice) <= done:
+            needed, own = self.telling[number]
+            low, tried = 0, None
+            for offset in sorted(set(starts)):
+                if tried is not None and offset - tried <= BAND // 2 or offset + len(notice) <= low:
                     continue  # within the band of a place already aligned
+                if not needed.issubset(words[max(offset - BAND, low) : offset + len(notice) + BAND]):
+                    continue
                 tried = offset
-                matches, first, last = align(notice, words, offset)
-                if matches >= self.min_coverage * len(notice) and first > done:
-                    spans = spans or [m.span() for m in WORD.finditer(text)]
-                    found.append((matches, licence, number, matches / len(notice), spans[first][0], spans[last][1]))
-                    done = last
+                matches, first, last = align(notice, words, offset, low)
+                while matches >= self.min_coverage * len(notice):
+                    span = words[first : last + 1]
+                    if needed.issubset(span) and qualifiers(span) == own:
+                        spans = spans or [m.span() for m in WORD.finditer(text)]
+                        found.append((matches, licence, number, matches / len(notice), spans[first][0], spans[last][1]))
+                        low = last + 1
+                        break
+                    low = first + 1  # a relative; the notice itself may follow
+                    matches, first, last = align(notice, words, offset, low)
         best: list[tuple] = []
         for match in sorted(found, key=lambda x: (-x[0], -x[3], x[4], x[2])):
             if all(match[5] <= other[3] or match[4] >= other[4] for other in best):
@@ -121,7 +155,7 @@ def scan_licences(
     """Rows (doc_id, licence, notice, coverage, start, end), one per notice found in a document.
 
     ``notice`` is the number of the notice in the list, ``coverage`` the share of its words found in order (at least
-    ``min_coverage``), ``start`` and ``end`` the span in the text, in characters. Of notices
+    ``min_coverage``; the name, version and qualifiers of the licence must be among them), ``start`` and ``end`` the span in the text, in characters. Of notices
     that overlap, the one with the most words found is reported. Documents without a notice, null and empty texts give no rows; repeated rows are scanned each.
     """
 
