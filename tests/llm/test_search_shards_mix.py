@@ -51,3 +51,14 @@ def test_mix_reaches_targets_without_repeating_too_often(spark):
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix_amounts(docs, block_words=16).collect()))
     words = sum(len((r["text"] or "").split()) for r in mixing.mixed_documents(docs, block_words=16).collect())
     assert abs(words - sum(taken.values())) <= 64
+
+
+def test_mixed_texts_are_passages_of_their_documents(spark):
+    rows = [(i, " ".join(f"{i}.{n}" for n in range(300)), "abc"[i % 3]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {i: f" {text} " for i, text, _ in rows}
+    got = mixing.mixed_documents(docs, block_words=16).collect()
+    assert len({r["doc_id"] for r in got}) < len(got)
+    assert all(f" {r['text']} " in texts[r["doc_id"]] for r in got)
+    taken = {r["doc_id"]: r["taken"] for r in mixing.mix_amounts(docs, block_words=16).collect()}
+    assert sum(len(r["text"].split()) for r in got) == sum(taken.values())

@@ -194,9 +194,9 @@ def mix_amounts(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
 def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text", **options) -> DataFrame:
     """The mix as documents with the columns of ``docs``.
 
-    A document appears once for each time that words of it are taken, with the words taken
-    that time (often all of them) as its text; the white space between them is kept. Columns other than the text keep
-    their values, except that ``n_chars``, if there is one, is that of the new text.
+    Every text is a continuous passage of its document, often all of it. A document appears once for each
+    time that words of it are taken, and if words between them are left out that time, once for each passage. Columns other
+    than the text keep their values, except that ``n_chars``, if there is one, is that of the new text.
     """
     inner = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
     at = docs.columns.index(text)
@@ -217,7 +217,7 @@ def mixed_documents(docs: DataFrame, source: str = "source", text: str = "text",
 
 
 def taken_texts(text: str, pieces) -> list[str]:
-    """One text for each repeat: the words of all pieces taken at least that often, in order."""
+    """For each repeat, the passages that the pieces taken at least that often make up; adjacent pieces are one passage."""
     raw = text.encode()
     words = np.frombuffer(raw, np.uint8)
     blank = (words == 32) | ((words >= 9) & (words <= 13))
@@ -225,6 +225,13 @@ def taken_texts(text: str, pieces) -> list[str]:
     edges = np.append(starts, len(raw))
     out = []
     for turn in range(1, max(p["uses"] for p in pieces) + 1):
-        parts = [raw[edges[p["first_word"]] : edges[p["last_word"]]] for p in pieces if p["uses"] >= turn]
-        out.append(b"".join(parts).decode().rstrip(" \t\n\x0b\x0c\r"))
+        passages: list[list[int]] = []
+        for piece in pieces:
+            if piece["uses"] < turn:
+                continue
+            if passages and passages[-1][1] == piece["first_word"]:
+                passages[-1][1] = piece["last_word"]
+            else:
+                passages.append([piece["first_word"], piece["last_word"]])
+        out += [raw[edges[first] : edges[last]].decode().rstrip(" \t\n\x0b\x0c\r") for first, last in passages]
     return out
