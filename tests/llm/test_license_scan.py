@@ -53,6 +53,20 @@ def test_relatives_are_told_apart(text, licence, filler):
     assert " ".join(f[0] for f in found) == licence
 
 
+@pytest.mark.parametrize(
+    "text, count",
+    [
+        ("Released under the MIT License.\nReleased under the MIT License.", 2),
+        ("Licensed under an MIT License.\nLicensed under the MIT License.\nLicensed under the MIT License.", 3),
+        ("Licensed under an MIT License", 1),
+    ],
+)
+def test_short_notices_are_found_each(text, count, filler):
+    for before in range(20):
+        found = Scanner(NOTICES, 0.8).scan(f"{filler(before)} {text} {filler(9)}")
+        assert [f[0] for f in found] == ["MIT"] * count
+
+
 def test_headers_of_the_gnu_licences_are_told_apart():
     headers = [(licence, text) for licence, text in NOTICES if text.startswith("This") and "WARRANTY" in text]
     assert {licence for licence, _ in headers} == {"GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"}

@@ -53,17 +53,21 @@ def qualifiers(words: list[str]) -> set[str]:
     return {QUALIFIERS[w] for part in (words, pairs) for w in part if w in QUALIFIERS}
 
 
-def fingerprints(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The winnowed hashes of a list of words and the position of the first word of each."""
-    digest = xxhash.xxh64_intdigest
-    ids = np.fromiter(map(digest, words), np.uint64, len(words))
-    n = len(ids) - GRAM + 1
-    if n < 1:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def run_hashes(ids: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all runs of ``gram`` words, given the hashes of the words, and the position of the first word of each."""
+    n = max(len(ids) - gram + 1, 0)
     hashes = ids[:n].copy()
-    for i in range(1, GRAM):
+    for i in range(1, gram):
         hashes = hashes * BASE + ids[i : i + n]
-    hashes ^= hashes >> np.uint64(31)
+    return hashes ^ (hashes >> np.uint64(31)), np.arange(n)
+
+
+def fingerprints(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The winnowed ones of the hashes of runs of ``GRAM`` words, and the position of the first word of each."""
+    hashes, at = run_hashes(ids, GRAM)
+    n = len(hashes)
+    if n < 1:
+        return hashes, at
     if n <= WINDOW:
         at = np.array([int(hashes.argmin())])
     else:
@@ -72,11 +76,21 @@ def fingerprints(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[at], at
 
 
-def align(notice: list[str], words: list[str], offset: int, low: int = 0) -> tuple[int, int, int]:
+def word_ids(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def common_run(size: int, min_coverage: float) -> int:
+    """How many words in a row a text surely shares with a notice of ``size`` words if it has enough of them and none is added."""
+    enough = int(np.ceil(min_coverage * size))
+    return -(-enough // (size - enough + 1))
+
+
+def align(notice: list[str], words: list[str], offset: int, low: int, high: int) -> tuple[int, int, int]:
     """The most words of ``notice`` that ``words`` holds in order, and the first and last place where they are.
 
-    Word i of the notice may only match words from ``offset + i - BAND`` to ``offset + i + BAND``, and none before ``low``. Of alignments with as many
-    matches, the one that ends first and then the one that begins last is taken, which is the shortest span.
+    Word i of the notice may only match words from ``offset + i - BAND`` to ``offset + i + BAND``, within ``low`` to ``high - 1``. Of alignments with as many
+    matches, the one that ends first and then the one that begins last is taken.
     """
     wide = 2 * BAND + 1
     # Per place of the band: matches so far, minus the last place, and the first place.
@@ -88,7 +102,7 @@ def align(notice: list[str], words: list[str], offset: int, low: int = 0) -> tup
             best = row[j + 1] if j + 1 < wide else (0, 0, 0)
             if j and new[j - 1] > best:
                 best = new[j - 1]
-            if low <= at < len(words) and words[at] == word:
+            if low <= at < high and words[at] == word:
                 matches, _, first = row[j]
                 found = (matches + 1, -at, first if matches else at)
                 best = max(best, found)
@@ -105,43 +119,61 @@ class Scanner:
         self.min_coverage = min_coverage
         self.notices = [(licence, split_words(text)) for licence, text in notices]
         self.telling = [(names_and_versions(words), qualifiers(words)) for _, words in self.notices]
-        self.index = defaultdict(list)
-        for number, (_, words) in enumerate(self.notices):
-            for value, at in zip(*fingerprints(words)):
-                self.index[int(value)].append((number, int(at)))
-        self.keys = np.array(sorted(self.index), np.uint64)
+        # Short notices may share fewer words in a row than a fingerprint needs, so all their runs are kept.
+        self.indexes = []
+        for gram in (None, 2, GRAM):
+            index = defaultdict(list)
+            for number, (_, words) in enumerate(self.notices):
+                run = common_run(len(words), min_coverage)
+                if gram == (None if run >= GRAM + WINDOW - 1 else 2 if run < GRAM else GRAM):
+                    for value, at in zip(*self.hashes(word_ids(words), gram)):
+                        index[int(value)].append((number, int(at)))
+            if index:
+                self.indexes.append((gram, index, np.array(sorted(index), np.uint64)))
+
+    @staticmethod
+    def hashes(ids: np.ndarray, gram: int | None) -> tuple[np.ndarray, np.ndarray]:
+        return run_hashes(ids, gram) if gram else fingerprints(ids)
 
     def scan(self, text: str) -> list[tuple[str, int, float, int, int]]:
         """Per occurrence: licence, number of the notice, share of its words found, and the span in characters."""
         words = split_words(text)
-        values, places = fingerprints(words)
-        near = np.searchsorted(self.keys, values)
-        hits = np.flatnonzero(self.keys[np.minimum(near, len(self.keys) - 1)] == values) if len(self.keys) else []
-        offsets = defaultdict(list)
-        for hit in hits:
-            for number, at in self.index[int(values[hit])]:
-                offsets[number].append(int(places[hit]) - at)
+        ids, offsets, present = word_ids(words), defaultdict(set), set(words)
+        for gram, index, keys in self.indexes:
+            values, places = self.hashes(ids, gram)
+            near = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+            for hit in np.flatnonzero(keys[near] == values):
+                for number, at in index[int(values[hit])]:
+                    if self.telling[number][0] <= present:
+                        offsets[number].add(int(places[hit]) - at)
         found, spans = [], None
         for number, starts in offsets.items():
             licence, notice = self.notices[number]
             needed, own = self.telling[number]
             low, tried = 0, None
-            for offset in sorted(set(starts)):
+            for offset in sorted(starts):
                 if tried is not None and offset - tried <= BAND // 2 or offset + len(notice) <= low:
                     continue  # within the band of a place already aligned
                 if not needed.issubset(words[max(offset - BAND, low) : offset + len(notice) + BAND]):
                     continue
                 tried = offset
-                matches, first, last = align(notice, words, offset, low)
-                while matches >= self.min_coverage * len(notice):
+                parts = [(low, len(words))]
+                while parts:
+                    begin, end = parts.pop()
+                    matches, first, last = align(notice, words, offset, begin, end)
+                    if matches < self.min_coverage * len(notice):
+                        continue
+                    # The first words may be those of an earlier notice that this one has as well.
+                    while (closer := align(notice, words, offset, first + 1, last + 1))[0] == matches:
+                        first = closer[1]
                     span = words[first : last + 1]
+                    after = first + 1  # past a relative, the notice itself may follow
                     if needed.issubset(span) and qualifiers(span) == own:
                         spans = spans or [m.span() for m in WORD.finditer(text)]
                         found.append((matches, licence, number, matches / len(notice), spans[first][0], spans[last][1]))
-                        low = last + 1
-                        break
-                    low = first + 1  # a relative; the notice itself may follow
-                    matches, first, last = align(notice, words, offset, low)
+                        after = last + 1
+                        low = max(low, after)
+                    parts += [(begin, first), (after, end)]
         best: list[tuple] = []
         for match in sorted(found, key=lambda x: (-x[0], -x[3], x[4], x[2])):
             if all(match[5] <= other[3] or match[4] >= other[4] for other in best):
