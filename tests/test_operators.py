@@ -161,3 +161,12 @@ def test_grouped_position_matches_sorting_with_a_hot_group(spark):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (r[2] is None, -(r[2] or 0), r[1]))
         want += [(g or "", i + 1, r[1]) for i, r in enumerate(members)]
     assert got == sorted(want)
+
+
+def test_rows_that_differ_by_a_microsecond_conflict(spark):
+    from vitrine.operators.quality import _duplicate_counts
+
+    times = "timestamp'2025-01-01 00:00:00.000001'", "timestamp'2025-01-01 00:00:00.000002'"
+    rows = spark.sql(" union all ".join(f"select 'a' as id, date'2025-01-01' as ingested_date, {t} as _loaded_at" for t in times))
+    got = _duplicate_counts(rows, "videos", [F.col("id"), F.col("ingested_date")]).first()
+    assert (got["total_rows"], got["exact_repeats"], got["conflicting_keys"]) == (2, 0, 1)

@@ -352,7 +352,9 @@ def daily_volume_gaps(
 
 def _duplicate_counts(df: DataFrame, entity: str, key: list[Column]) -> DataFrame:
     """Per snapshot date of one raw table: rows, exact repeats, keyless rows and conflicting keys."""
-    digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    # By default JSON times end at the millisecond.
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    digest = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false", **times}), 256)
     keys = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(key)])
     rows = df.select("ingested_date", keys.alias("_key"), digest.alias("_row"))
     keyed = rows.groupBy("ingested_date", "_key", "_row").agg(F.count(F.lit(1)).alias("_copies")).select(
