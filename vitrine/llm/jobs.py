@@ -10,11 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, kd_shards, license_scan, lsa_quality, mixing, repetition, segment_search, simhash, toxicity, warc
+from vitrine.llm import byte_bpe, kd_shards, license_scan, lsa_quality, mixing, repetition, segment_search, simhash, token_files, toxicity, warc
 from vitrine.llm.license_texts import NOTICES
 from vitrine.session import scratch_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
+# The id that ends a document in the token files.
+END_ID = 1
 # Documents at least this likely to be toxic are rejected; about a tenth of all are toxic.
 TOXIC = 0.2
 # Documents with a lower quality score are rejected.
@@ -69,6 +72,17 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return byte_bpe.encode_documents(_table(spark, folder, "documents"), token_ranks(tokenizer_dir), tokens=False)
 
 
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as freshly written token files hold it: where it starts, its length and a checksum of its ids.
+
+    ``tokenizer_dir`` holds the tokenizer file; it defaults to the environment variable TOKENIZER_DIR.
+    """
+    path = scratch_path(spark, "token-files")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE)
+    token_files.write_tokens(_table(spark, folder, "documents"), path, tokenizer, END_ID)
+    return token_files.with_checksum(token_files.read_documents(spark, path))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its record in freshly written web archives says: stored in full, or a revisit of an equal page."""
     path = scratch_path(spark, "archives")
