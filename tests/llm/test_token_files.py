@@ -3,6 +3,7 @@
 import glob
 import json
 import os
+import random
 import zlib
 
 import numpy as np
@@ -79,6 +80,18 @@ def test_spans_equal_slices_of_the_whole(spark, written, first, last):
     assert not got or got[0]["start"] == first
 
 
+def test_words_encoded_apart_give_the_ids_of_whole_texts():
+    encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode_special_tokens = True
+    words = token_files.WordEncoder(encoder)
+    # Made up for the test: odd spaces, combining marks, final sigma, contractions, names of special tokens.
+    parts = ["Don't", "ÉTÉ,", "e\u0301te\u0301", "\u0301a", "ΟΔΟΣ", "İki", "ſ", "ß?", "ÀÿÞ!", "x.y", "...", "?!", "a\x1cb", "\u00a0", "\r\n", "\t", "12ab", "日本語", "🎉👍🏽"]
+    parts += ["<|endoftext|>", "", " ", "\n", "the", "The,", "THE.", "l’été", "'s", "it's", "a" * 300, "µª", "."]
+    rng = random.Random(3)
+    for text in [*parts, *[rng.choice(("", " ", "\n")).join(rng.choices(parts, k=12)) for _ in range(3000)]]:
+        assert np.frombuffer(words.encode(text), "<i4").tolist() == encoder.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_layout(written):
     files = glob.glob(os.path.join(written, "tokens", "*.parquet"))
     groups = [g for f in files for m in [pq.ParquetFile(f).metadata] for g in map(m.row_group, range(m.num_row_groups))]

@@ -79,7 +79,7 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """
     path = scratch_path(spark, "token-files")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_FILE)
-    token_files.write_tokens(_table(spark, folder, "documents"), path, tokenizer, END_ID)
+    token_files.write_tokens(_table(spark, folder, "documents"), path, tokenizer, END_ID, by_word=True)
     return token_files.with_checksum(token_files.read_documents(spark, path))
 
 

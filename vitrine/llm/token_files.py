@@ -14,6 +14,7 @@ asks for few columns, documents or tokens therefore skips the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -30,6 +31,12 @@ PAGE_ROWS = 2000
 # Ids handed from Python to Spark at once.
 BATCH_IDS = 1 << 20
 
+# Words remembered by a task; beyond that it forgets them all and starts anew.
+REMEMBERED = 300_000
+# Letters that are changed one by one, if at all, before a word is encoded.
+LETTERS = "".join(chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha())
+PUNCTUATION = ".,;:!?"
+
 TOKENS = "part int, doc_id long, offset long, n_tokens long, tokens array<int>"
 
 
@@ -46,10 +53,49 @@ def write_options(row_group_bytes: int = ROW_GROUP_BYTES, page_rows: int = PAGE_
     }
 
 
-def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+class WordEncoder:
+    """Gives the ids of ``tokenizer.encode`` in a fraction of its time, for BPE tokenizers that drop white space and part letters from signs.
+
+    No token of theirs reaches over a space, so words are encoded one by one and remembered. Words of plain letters, with or without a sign
+    after them, go to the tokenizer's model directly, in the form that its first steps give each letter; all others take the usual way.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        prepare = lambda c: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))[0][0]
+        self.prepared = str.maketrans({c: prepare(c) for c in LETTERS})
+        self.plain = re.compile(f"[{LETTERS}]+").fullmatch
+        self.known: dict[str, bytes] = {"": b""}
+
+    def word(self, word: str) -> bytes:
+        if self.plain(word):
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.translate(self.prepared))]
+        elif word[-1] in PUNCTUATION and self.plain(word[:-1]):
+            return (self.known.get(word[:-1]) or self.word(word[:-1])) + (self.known.get(word[-1]) or self.word(word[-1]))
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = np.array(ids, "<i4").tobytes()
+        if len(word) <= 64:
+            if len(self.known) >= REMEMBERED:
+                self.known = {"": b""}
+            self.known[word] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian 32-bit integers."""
+        out = []
+        for word in text.replace("\n", " ").split(" "):
+            ids = self.known.get(word)
+            out.append(self.word(word) if ids is None else ids)
+        return b"".join(out)
+
+
+def encode_in_order(
+    docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text", by_word: bool = False
+) -> DataFrame:
     """The rows of ``tokens``: each whole text encoded, with ``end_id`` after it, in ascending order of ids.
 
-    ``tokenizer`` is the content of a tokenizer file. Null texts count as empty. Rows without an id come
+    ``tokenizer`` is the content of a tokenizer file; ``by_word`` encodes faster with those that ``WordEncoder`` suits. Null texts count as empty. Rows without an id come
     first; rows with the same id are ordered by a hash of their text.
     """
     held = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -65,6 +111,7 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str =
 
         encoder = Tokenizer.from_str(held.value)
         encoder.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        words = WordEncoder(encoder) if by_word else None
         part, offset = TaskContext.get().partitionId(), 0
 
         def rows(ids: list[int | None], lists: list[np.ndarray]) -> pa.RecordBatch:
@@ -80,9 +127,12 @@ def encode_in_order(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str =
         for batch in batches:
             ids, lists, waiting = [], [], 0
             for key, value in zip(batch.column(0), batch.column(1)):
-                found = encoder.encode(value.as_py(), add_special_tokens=False).ids
+                if by_word:
+                    found = np.frombuffer(words.encode(value.as_py()), "<i4")
+                else:
+                    found = np.array(encoder.encode(value.as_py(), add_special_tokens=False).ids, np.int32)
                 ids.append(key.as_py())
-                lists.append(np.array([*found, end_id], np.int32))
+                lists.append(np.append(found, np.int32(end_id)))
                 waiting += len(found)
                 if waiting >= BATCH_IDS:
                     yield rows(ids, lists)
@@ -100,12 +150,13 @@ def write_tokens(
     end_id: int,
     doc_id: str = "doc_id",
     text: str = "text",
+    by_word: bool = False,
     row_group_bytes: int = ROW_GROUP_BYTES,
     page_rows: int = PAGE_ROWS,
 ) -> None:
-    """Writes the token ids of ``docs`` to the new folder ``path``; an empty table gives an empty one."""
+    """Writes the token ids of ``docs`` to the new folder ``path``; an empty table gives an empty one. See ``encode_in_order``."""
     spark, path = docs.sparkSession, path.rstrip("/")
-    encoded = encode_in_order(docs, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, doc_id, text)
+    encoded = encode_in_order(docs, Path(tokenizer_file).read_text(encoding="utf-8"), end_id, doc_id, text, by_word)
     encoded.write.options(**write_options(row_group_bytes, page_rows)).parquet(f"{path}/tokens")
     # Two columns without the ids; one row per file remains.
     sizes = spark.read.schema(TOKENS).parquet(f"{path}/tokens").groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
