@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.plans.transform import run_daily_transform
+from vitrine.plans.transform import rebuild_landed_and_complete, run_daily_transform
 from vitrine.session import scratch_path
 from vitrine.sources.batches import BatchExistsError, load_batches, raw_batch_scan, raw_batch_sink
 from vitrine.sources.fs import FileSystem
@@ -84,6 +84,19 @@ def test_clean_staging_builds_every_table_and_checks_marts(spark, sf0001, tmp_pa
     assert sorted(map(tuple, first.status.collect())) == sorted(map(tuple, again.status.collect()))
 
 
+def test_complete_records_pass_the_gate_that_landed_ones_fail(spark, sf001, tmp_path):
+    result = rebuild_landed_and_complete(Tables(spark, sf001), str(tmp_path))
+    status = {(r["run"], r["table_name"]): r for r in result.status.collect()}
+    assert len(status) == 18 and result.status.columns == ["run", "table_name", "status", "row_count"]
+    assert status["landed", "creator_profiles"]["status"] == "skipped"
+    assert all(r["status"] == "built" and r["row_count"] > 0 for (run, _), r in status.items() if run == "complete")
+    checks = result.checks.collect()
+    assert len(checks) == 64
+    assert all(r["passed"] for r in checks if r["run"] == "complete" and r["layer"] == "staging")
+    assert all(r["failures"] is None for r in checks if r["run"] == "landed" and r["layer"] != "staging")
+    assert all(r["failures"] is not None for r in checks if r["run"] == "complete")
+
+
 def test_rebuild_with_an_empty_search_table(spark, sf0001, tmp_path):
     tables = Tables(spark, sf0001)
     tables.__dict__["raw_search"] = tables.raw_search.limit(0)

@@ -10,6 +10,7 @@ and the handle or keyword, in the raw record shapes, ready to be landed.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,12 +87,15 @@ def keyword_discovery(
     run_date: Column | date | str,
     k: int = 10,
     max_broadcast: int = 5000,
+    language: str | None = None,
 ) -> DataFrame:
-    """Up to ``k`` newest videos per active topic published since the run date, whose text contains the topic."""
+    """Up to ``k`` newest videos per active topic published since the run date, whose text contains the topic.
+
+    With a ``language``, only videos whose audio is in it.
+    """
     rd = day(run_date)
-    corpus = latest_videos.where(
-        F.col("video_title").isNotNull() & (F.col("published_at") >= utc_time_on(rd))
-    ).select(
+    found = latest_videos if language is None else latest_videos.where(F.col("audio_language") == language)
+    corpus = found.where(F.col("video_title").isNotNull() & (F.col("published_at") >= utc_time_on(rd))).select(
         "video_id",
         "channel_id",
         "video_title",
@@ -119,8 +123,8 @@ def keyword_discovery(
     )
 
 
-def search_batch(hits: DataFrame, run_date: Column | date | str) -> DataFrame:
-    """Discovered hits in the raw search-hit shape, stamped with keyword and run date."""
+def search_batch(hits: DataFrame, run_date: Column | date | str, landed_at: Column) -> DataFrame:
+    """Discovered hits in the raw search-hit shape, stamped with keyword, run date and landing time."""
     return hits.select(
         F.struct(F.lit("video").alias("kind"), F.col("video_id").alias("videoId")).alias("id"),
         F.col("topic").alias("_keyword"),
@@ -131,11 +135,12 @@ def search_batch(hits: DataFrame, run_date: Column | date | str) -> DataFrame:
             F.lit(None).cast("string").alias("channelTitle"),
         ).alias("snippet"),
         day(run_date).alias("ingested_date"),
+        landed_at.alias("_loaded_at"),
     )
 
 
-def channel_batch(resolved: DataFrame, raw_channels: DataFrame, run_date: Column | date | str) -> DataFrame:
-    """Latest raw records of the resolved channels, stamped with the configured handle and run date."""
+def channel_batch(resolved: DataFrame, raw_channels: DataFrame, run_date: Column | date | str, landed_at: Column) -> DataFrame:
+    """Latest raw records of the resolved channels, stamped with the configured handle, run date and landing time."""
     latest = raw_channels.where(F.col("ingested_date") == greatest_date(raw_channels)).where(F.col("id").isNotNull())
     one = latest.groupBy("id").agg(F.max_by(F.struct("snippet", "statistics", "contentDetails"), "_loaded_at").alias("_r"))
     return resolved.join(one, F.col("channel_id") == F.col("id"), "inner").select(
@@ -145,13 +150,13 @@ def channel_batch(resolved: DataFrame, raw_channels: DataFrame, run_date: Column
         F.col("_r.statistics").alias("statistics"),
         F.col("_r.contentDetails").alias("contentDetails"),
         day(run_date).alias("ingested_date"),
+        landed_at.alias("_loaded_at"),
     )
 
 
-def video_batch(hydrated: DataFrame, latest_videos: DataFrame, run_date: Column | date | str) -> DataFrame:
-    """Hydrated uploads in the raw video shape (counters as text), stamped with the run date."""
-    full = latest_videos.join(hydrated.select("video_id"), "video_id", "left_semi")
-    return full.select(
+def video_batch(uploads: DataFrame, latest_videos: DataFrame, run_date: Column | date | str, landed_at: Column) -> DataFrame:
+    """The latest record of each row of ``uploads`` in the raw video shape (counters as text); ids without a record are dropped."""
+    return uploads.select("video_id").join(latest_videos, "video_id").select(
         F.col("video_id").alias("id"),
         F.struct(
             F.col("channel_id").alias("channelId"),
@@ -169,47 +174,52 @@ def video_batch(hydrated: DataFrame, latest_videos: DataFrame, run_date: Column
             F.col("comment_count").cast("string").alias("commentCount"),
         ).alias("statistics"),
         day(run_date).alias("ingested_date"),
+        landed_at.alias("_loaded_at"),
     )
 
 
-def stamp_and_union(search: DataFrame, channels: DataFrame, videos: DataFrame) -> DataFrame:
-    """One frame of a run's raw records: entity, run date, keyword or handle, record id and the record as JSON."""
-
-    def landed(df: DataFrame, entity: str, tag: Column, rid: Column) -> DataFrame:
-        return df.select(
-            F.lit(entity).alias("entity"),
-            "ingested_date",
-            tag.alias("tag"),
-            rid.alias("record_id"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("record"),
-        )
-
-    return (
-        landed(search, "search", F.col("_keyword"), F.col("id.videoId"))
-        .unionByName(landed(channels, "channels", F.col("_handle"), F.col("id")))
-        .unionByName(landed(videos, "videos", F.lit(None).cast("string"), F.col("id")))
-    )
-
-
-def daily_collect(
+def run_batches(
     watchlist: DataFrame,
     tracked_topics: DataFrame,
     raw_channels: DataFrame,
     playlist_items: DataFrame,
     latest_videos: DataFrame,
     run_date: Column | date | str,
+    landed_at: Column,
     hits_per_topic: int = 10,
     uploads_per_channel: int = 50,
-) -> DataFrame:
-    """One day's raw batches: topic search hits, watched channels and their newest uploads."""
+) -> dict[str, DataFrame]:
+    """What one day's run collects, by entity and in the shapes of the raw tables.
+
+    A channel configured under two handles is collected once for each, and so are its newest videos.
+    """
     hits = keyword_discovery(latest_videos, tracked_topics, run_date, hits_per_topic)
     resolved = watchlist_resolve(watchlist, raw_channels)
-    uploads = recent_uploads(raw_channels, playlist_items, uploads_per_channel).join(
-        resolved.select("channel_id"), "channel_id", "left_semi"
-    )
-    hydrated = hydrate_videos(uploads, latest_videos)
-    return stamp_and_union(
-        search_batch(hits, run_date),
-        channel_batch(resolved, raw_channels, run_date),
-        video_batch(hydrated, latest_videos, run_date),
-    )
+    newest = recent_uploads(raw_channels, playlist_items, uploads_per_channel).select("channel_id", "video_id").distinct()
+    uploads = resolved.select("channel_id", "handle").join(newest, "channel_id")
+    return {
+        "search": search_batch(hits, run_date, landed_at),
+        "channels": channel_batch(resolved, raw_channels, run_date, landed_at),
+        "videos": video_batch(uploads, latest_videos, run_date, landed_at),
+    }
+
+
+def record_labels(entity: str) -> tuple[Column, Column]:
+    """What a raw record of an entity was collected for (its keyword or handle, null for videos), and its id."""
+    return {
+        "search": (F.col("_keyword"), F.col("id.videoId")),
+        "channels": (F.col("_handle"), F.col("id")),
+        "videos": (F.lit(None).cast("string"), F.col("id")),
+    }[entity]
+
+
+def stamp_and_union(batches: dict[str, DataFrame]) -> DataFrame:
+    """One frame of a run's raw records: entity, run date, landing time, keyword or handle, record id and the record as JSON."""
+
+    def landed(entity: str, df: DataFrame) -> DataFrame:
+        tag, record_id = record_labels(entity)
+        record = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+        stamps = [F.lit(entity).alias("entity"), "ingested_date", "_loaded_at"]
+        return df.select(*stamps, tag.alias("tag"), record_id.alias("record_id"), record.alias("record"))
+
+    return reduce(DataFrame.unionByName, [landed(entity, df) for entity, df in batches.items()])

@@ -228,15 +228,18 @@ def check_composite_key(spark: SparkSession, folder: str, as_of: Instant | None
 
 
 def daily_transform(spark: SparkSession, folder: str, root: str | None = None, as_of: Instant | None = None) -> DataFrame:
-    """Rebuild every derived table under ``root`` (a fresh scratch folder by default); one status row per table."""
+    """Rebuild every derived table under ``root`` (a fresh scratch folder by default), from all raw rows and from complete ones.
+
+    One status row per run and table.
+    """
     target = root or scratch_path(spark, "daily-transform")
-    return transform.status_order(transform.run_daily_transform(Tables(spark, folder), target, as_of).status)
+    return transform.rebuild_landed_and_complete(Tables(spark, folder), target, as_of).status
 
 
 def quality_gate(spark: SparkSession, folder: str, root: str | None = None, as_of: Instant | None = None) -> DataFrame:
-    """The declared checks of a rebuild, layer by layer, as the rebuild ran them."""
+    """The declared checks of both rebuilds, layer by layer, as the rebuilds ran them."""
     target = root or scratch_path(spark, "daily-transform")
-    return transform.run_daily_transform(Tables(spark, folder), target, as_of).checks
+    return transform.rebuild_landed_and_complete(Tables(spark, folder), target, as_of).checks
 
 
 def signal_health(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
@@ -336,11 +339,11 @@ def hydrate_videos(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
     return collection.hydrate_videos(uploads, ly.latest_videos)
 
 
-def keyword_discovery(spark: SparkSession, folder: str, run_date=None, k: int = 10) -> DataFrame:
+def keyword_discovery(spark: SparkSession, folder: str, run_date=None, k: int = 10, language: str | None = None) -> DataFrame:
     """Topic search over the latest snapshot; by default over the whole collection window (first snapshot date)."""
     ly = layers(spark, folder)
     rd = first_video_date(ly.tables) if run_date is None else run_date
-    return collection.keyword_discovery(ly.latest_videos, ly.tables.tracked_topics, rd, k)
+    return collection.keyword_discovery(ly.latest_videos, ly.tables.tracked_topics, rd, k, language=language)
 
 
 def daily_collect(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
@@ -348,7 +351,9 @@ def daily_collect(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     t = ly.tables
     rd = latest_video_date(t) if run_date is None else run_date
     latest = ly.shared("latest_videos")
-    return collection.daily_collect(t.watchlist, t.tracked_topics, t.raw_channels, t.playlist_items, latest, rd)
+    return collection.stamp_and_union(
+        collection.run_batches(t.watchlist, t.tracked_topics, t.raw_channels, t.playlist_items, latest, rd, F.current_timestamp())
+    )
 
 
 # sources

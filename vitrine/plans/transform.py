@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_SETTINGS, Settings
 from vitrine.functions.timeutil import Instant
-from vitrine.operators.quality import INTERMEDIATE_TABLES, MART_TABLES, STAGING_TABLES, gate_rows, skipped_checks
+from vitrine.operators.quality import INTERMEDIATE_TABLES, MART_TABLES, STAGING_TABLES, gate_rows, skipped_checks, union_all
 from vitrine.plans.layers import Layers
 from vitrine.sources.tables import Tables
 
@@ -79,7 +79,32 @@ def run_daily_transform(
     return RebuildResult(_frame(spark, status, STATUS_SCHEMA), checks, written)
 
 
-def status_order(df: DataFrame) -> DataFrame:
-    order = {n: i for i, n in enumerate(STAGING_TABLES + INTERMEDIATE_TABLES + MART_TABLES)}
-    key = F.create_map(*[x for n, i in order.items() for x in (F.lit(n), F.lit(i))])
-    return df.orderBy(key[F.col("table_name")])
+def complete_records(tables: Tables) -> Tables:
+    """The same tables without the raw rows that staging's not-null checks object to."""
+    title, channel = F.col("snippet.title").isNotNull(), F.col("snippet.channelId").isNotNull()
+    return tables.replaced(
+        raw_channels=tables.raw_channels.where(F.col("_handle").isNotNull() & title),
+        raw_videos=tables.raw_videos.where(channel & title),
+        raw_search=tables.raw_search.where(channel),
+    )
+
+
+def rebuild_landed_and_complete(
+    tables: Tables, root: str, as_of: Instant | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> RebuildResult:
+    """Two rebuilds side by side: ``root/landed`` from the raw tables as they are, ``root/complete`` from their complete records.
+
+    The first shows whether the landed data can be trusted. The second gives usable tables even when the gate stops the first.
+    ``status`` and ``checks`` begin with the column ``run``; ``tables`` are named ``run/table``.
+    """
+    when = Layers(tables, as_of, settings).as_of  # also when the latest rows are incomplete
+    runs = {
+        "landed": run_daily_transform(tables, f"{root.rstrip('/')}/landed", when, settings),
+        "complete": run_daily_transform(complete_records(tables), f"{root.rstrip('/')}/complete", when, settings),
+    }
+
+    def joined(part: str) -> DataFrame:
+        return union_all([getattr(result, part).select(F.lit(run).alias("run"), "*") for run, result in runs.items()])
+
+    written = {f"{run}/{name}": df for run, result in runs.items() for name, df in result.tables.items()}
+    return RebuildResult(joined("status"), joined("checks"), written)

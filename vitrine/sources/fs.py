@@ -47,3 +47,8 @@ class FileSystem:
         if not self.exists(path):
             return []
         return sorted(str(s.getPath().toString()) for s in self._fs.listStatus(self._p(path)) if s.isDirectory())
+
+    def list_files(self, path: str) -> list[str]:
+        if not self.exists(path):
+            return []
+        return sorted(str(s.getPath().toString()) for s in self._fs.listStatus(self._p(path)) if s.isFile())

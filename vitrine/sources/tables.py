@@ -14,6 +14,12 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """The same tables with the given frames in place of those of their names."""
+        other = Tables(self.spark, self.folder)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "folder")} | frames)
+        return other
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
