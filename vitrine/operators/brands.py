@@ -82,3 +82,29 @@ def topic_brand_visibility(search: DataFrame, matches: DataFrame) -> DataFrame:
     return per.join(topic_videos, "topic", "inner").select(
         "topic", "brand_name", "videos", "channels", (F.col("videos") / F.col("_topic_videos")).alias("share")
     )
+
+
+def brand_campaign_results(signals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per brand and creator with sponsored videos that mention the brand: their results, and how the creator does without sponsors."""
+    own = signals.where(F.col("channel_id").isNotNull() & F.col("has_sponsor_signal").isNotNull())
+    sponsored = own.where("has_sponsor_signal").select(
+        "video_id", "channel_id", "view_count", "engagement_rate", "relative_performance", "published_at"
+    )
+    campaigns = sponsored.join(matches.select("brand_name", "video_id"), "video_id").groupBy("brand_name", "channel_id").agg(
+        F.count(F.lit(1)).alias("campaign_videos"),
+        F.sum("view_count").cast("long").alias("total_views"),
+        F.avg("engagement_rate").alias("avg_engagement_rate"),
+        F.avg("relative_performance").alias("avg_relative_performance"),
+        F.max("published_at").alias("latest_published_at"),
+    )
+    usual = own.where("not has_sponsor_signal").groupBy("channel_id").agg(F.avg("relative_performance").alias("unsponsored_relative_performance"))
+    return campaigns.join(usual, "channel_id", "left").select(
+        "brand_name",
+        "channel_id",
+        "campaign_videos",
+        "total_views",
+        "avg_engagement_rate",
+        "avg_relative_performance",
+        "unsponsored_relative_performance",
+        "latest_published_at",
+    )

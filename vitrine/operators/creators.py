@@ -42,9 +42,9 @@ PROFILE_COLUMNS = [
 ]
 
 
-def creator_aggregates(signals: DataFrame) -> DataFrame:
+def creator_aggregates(signals: DataFrame, by: tuple[str, ...] = ("channel_id",)) -> DataFrame:
     """Per channel: video count, mean engagement and relative performance, sponsor and commerce rates."""
-    return signals.groupBy("channel_id").agg(
+    return signals.groupBy(*by).agg(
         F.count(F.lit(1)).alias("video_count"),
         F.avg("engagement_rate").alias("avg_engagement_rate"),
         F.avg("relative_performance").alias("avg_relative_performance"),
@@ -223,3 +223,23 @@ def sponsored_video_feed(signals: DataFrame, latest_channels: DataFrame) -> Data
     return flagged.join(handles, F.col("channel_id") == F.col("_ck"), "left").select(
         "video_id", "channel_id", "handle", "video_title", "published_at", "view_count", "has_sponsor_signal", "has_commerce_intent"
     )
+
+
+def watchlist_candidates(search: DataFrame, staged_channels: DataFrame, raw_search: DataFrame) -> DataFrame:
+    """Channels that topic searches find but nobody watches, best additions to the watchlist first.
+
+    First come those found for the most topics that no watched channel covers.
+    """
+    watched = staged_channels.select("channel_id").distinct()
+    covered = search.join(watched, "channel_id", "left_semi").select("topic").distinct().withColumn("_covered", F.lit(True))
+    unwatched = search.where(F.col("channel_id").isNotNull()).join(watched, "channel_id", "left_anti").join(covered, "topic", "left")
+    found = unwatched.groupBy("channel_id").agg(
+        F.count_distinct("topic").alias("topics"),
+        F.count_distinct(F.when(F.col("_covered").isNull(), F.col("topic"))).alias("uncovered_topics"),
+        F.count_distinct("video_id").alias("hit_videos"),
+        F.max("ingested_date").alias("last_seen"),
+    )
+    titles = raw_search.groupBy(F.col("snippet.channelId").alias("channel_id")).agg(F.max("snippet.channelTitle").alias("channel_title"))
+    order = [F.col(c).desc() for c in ("uncovered_topics", "topics", "hit_videos")] + [F.col("channel_id").asc()]
+    ranked = global_position(found.join(titles, "channel_id", "left"), order)
+    return ranked.select("position", "channel_id", "channel_title", "topics", "uncovered_topics", "hit_videos", "last_seen")

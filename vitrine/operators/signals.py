@@ -143,3 +143,36 @@ def content_signals(
         ratio(F.col("view_count"), F.col("channel_median_views")).alias("relative_performance"),
         "channel_median_views",
     )
+
+
+def signal_phrase_report(
+    latest: DataFrame, sponsor_phrases: tuple[str, ...] = SPONSOR_PHRASES, commerce_phrases: tuple[str, ...] = COMMERCE_PHRASES
+) -> DataFrame:
+    """Per phrase: how many titled videos contain it, how many contain no other phrase of its list, and its share of all.
+
+    The phrases found in a text become the bits of one number for each list, and one pass over these
+    numbers counts all phrases. Phrases that are never found have a row too.
+    """
+    lists = {"sponsor": sponsor_phrases, "commerce": commerce_phrases}
+    text = content_text(F.col("video_title"), F.col("description"))
+
+    def mask(phrases: tuple[str, ...]) -> Column:
+        return sum((F.when(contains_any(text, [p]), F.lit(1 << i)).otherwise(F.lit(0)) for i, p in enumerate(phrases)), F.lit(0).cast("long"))
+
+    masks = latest.where(F.col("video_title").isNotNull()).select(*[mask(p).alias(signal) for signal, p in lists.items()])
+    found = masks.groupBy(*lists).agg(F.count(F.lit(1)).alias("n"))
+    rows = []
+    for signal, phrases in lists.items():
+        for i, phrase in enumerate(phrases):
+            bit, bits = F.lit(1 << i).cast("long"), F.col(signal)
+            count = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).cast("long")
+            rows.append(
+                F.struct(
+                    F.lit(signal).alias("signal"),
+                    F.lit(phrase).alias("phrase"),
+                    count(bits.bitwiseAND(bit) != 0).alias("videos"),
+                    count(bits == bit).alias("sole_videos"),
+                )
+            )
+    counted = found.agg(F.array(*rows).alias("rows"), F.sum("n").alias("total")).select(F.explode("rows").alias("r"), "total")
+    return counted.select("r.*", ratio(F.col("r.videos"), F.col("total")).alias("share"))

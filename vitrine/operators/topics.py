@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import rate, ratio, round_half_away
-from vitrine.functions.ranking import global_position
+from vitrine.functions.ranking import global_position, grouped_position
+from vitrine.functions.text import content_text, fold
+from vitrine.operators.matching import match_terms
 from vitrine.operators.staging import greatest_date
 
 DAILY_COLUMNS = [
@@ -131,3 +133,28 @@ def search_watchlist_overlap(search: DataFrame, staged_channels: DataFrame) -> D
         F.count_distinct(F.when(is_watched, F.col("channel_id"))).alias("watched_channels"),
     ).withColumn("overlap", F.col("watched_videos") > 0)
 
+
+
+def topic_creators_by_text(latest_videos: DataFrame, profiles: DataFrame, tracked_topics: DataFrame, max_broadcast: int = 5000) -> DataFrame:
+    """Per active topic, the creators whose own videos contain all of its words, best fit score first.
+
+    Each distinct word is looked for once in a text, whatever the number of topics that use it; a
+    topic is met when all its words are. Words may stand in any order and inside longer words.
+    """
+    split = F.split(fold(F.col("topic")), r"[\s\p{Z}]+")
+    words = (
+        tracked_topics.where(F.col("active") & F.col("topic").isNotNull())
+        .select("topic", F.array_distinct(F.filter(split, lambda w: F.length(w) > 0)).alias("_words"))
+        .distinct()
+        .select("topic", F.size("_words").alias("_needed"), F.explode("_words").alias("word"))
+    )
+    texts = latest_videos.where(F.col("video_title").isNotNull() & F.col("channel_id").isNotNull()).select(
+        "video_id", "channel_id", content_text(F.col("video_title"), F.col("description")).alias("text")
+    )
+    found = match_terms(texts, words.select("word").distinct(), max_broadcast, "text", "word").select("video_id", "channel_id", "word")
+    met = found.join(words, "word").groupBy("topic", "video_id", "channel_id", "_needed").agg(F.count(F.lit(1)).alias("_met"))
+    videos = met.where(F.col("_met") == F.col("_needed")).groupBy("topic", "channel_id").agg(F.count(F.lit(1)).alias("matching_videos"))
+    scored = videos.join(profiles.select("channel_id", "video_count", "commercial_fit_score"), "channel_id")
+    ranked = grouped_position(scored, ["topic"], [F.col("commercial_fit_score").desc_nulls_last(), F.col("channel_id").asc()])
+    share = F.col("matching_videos") / F.col("video_count")
+    return ranked.select("topic", "position", "channel_id", "matching_videos", share.alias("share"), "commercial_fit_score")

@@ -633,3 +633,125 @@ SELECT n.channel_id, n.handle, n.latest_date, n.subscriber_count,
 FROM now n LEFT JOIN b7 ON n.channel_id = b7.channel_id LEFT JOIN b30 ON n.channel_id = b30.channel_id
 """
 STATEMENTS.update({"video_view_velocity": VIDEO_VIEW_VELOCITY, "channel_growth": CHANNEL_GROWTH})
+
+_SPONSOR = ["iş birliği", "işbirliği", "reklam", "sponsor", "affiliate", "indirim kodu", "kodum", "trendyol link", "gratis link", "watsons link"]
+_COMMERCE = ["nereden aldım", "fiyatı", "link", "indirim", "alınır mı", "muadil", "gratis", "watsons", "trendyol", "sephora"]
+
+
+def _any(phrases: list[str]) -> str:
+    return "(" + " OR ".join(f"contains(text, '{p}')" for p in phrases) + ")"
+
+
+_ALL_TEXTS = LAYERS + f"""
+, texts AS (SELECT *, lower(replace(video_title || ' ' || coalesce(description, ''), 'İ', 'i')) AS text FROM stg_videos),
+flagged AS (SELECT *, {_any(_SPONSOR)} AS sponsor, {_any(_COMMERCE)} AS commerce FROM texts)
+"""
+CREATOR_SCORE_HISTORY = _ALL_TEXTS + r"""
+, medians AS (
+  SELECT ingested_date AS d, channel_id AS c, quantile_disc(view_count, 0.5) AS m FROM stg_videos
+  WHERE view_count IS NOT NULL
+    AND epoch(published_at) >= (date_diff('day', DATE '1970-01-01', ingested_date) + 1 - 30) * 86400 + 8 * 3600
+  GROUP BY ALL
+), per_day AS (
+  SELECT ingested_date AS d, channel_id, count(*) AS n,
+    avg(view_count::DOUBLE / nullif(m, 0)) AS r,
+    avg((coalesce(like_count, 0) + coalesce(comment_count, 0))::DOUBLE / nullif(view_count, 0)) AS e,
+    avg(CASE WHEN commerce THEN 1.0 ELSE 0.0 END)::DOUBLE AS k, avg(CASE WHEN sponsor THEN 1.0 ELSE 0.0 END)::DOUBLE AS s
+  FROM flagged LEFT JOIN medians ON ingested_date = medians.d AND channel_id = medians.c GROUP BY ingested_date, channel_id
+), scored AS (
+  SELECT d, channel_id, n, round(
+    0.40 * coalesce((r - min(r) OVER w) / nullif(max(r) OVER w - min(r) OVER w, 0), 0)
+    + 0.30 * coalesce((e - min(e) OVER w) / nullif(max(e) OVER w - min(e) OVER w, 0), 0)
+    + 0.20 * coalesce((k - min(k) OVER w) / nullif(max(k) OVER w - min(k) OVER w, 0), 0)
+    + 0.10 * coalesce((s - min(s) OVER w) / nullif(max(s) OVER w - min(s) OVER w, 0), 0), 4) AS score
+  FROM per_day WINDOW w AS (PARTITION BY d)
+)
+SELECT d AS snapshot_date, channel_id, n AS video_count, score AS commercial_fit_score,
+  row_number() OVER (PARTITION BY d ORDER BY score DESC NULLS LAST, channel_id NULLS LAST)::INTEGER AS position,
+  round(score - lag(score) OVER (PARTITION BY channel_id ORDER BY d), 4) AS score_change
+FROM scored
+"""
+VIDEO_TEXT_HISTORY = _ALL_TEXTS + r"""
+, marked AS (
+  SELECT *, row_number() OVER w = 1 OR video_title IS DISTINCT FROM lag(video_title) OVER w
+    OR coalesce(description, '') <> lag(coalesce(description, '')) OVER w AS starts
+  FROM flagged WINDOW w AS (PARTITION BY video_id ORDER BY ingested_date)
+), versions AS (
+  SELECT *, row_number() OVER w AS version, lead(ingested_date) OVER w AS next, coalesce(lag(sponsor) OVER w, false) AS was
+  FROM marked WHERE starts WINDOW w AS (PARTITION BY video_id ORDER BY ingested_date)
+)
+SELECT video_id, version::INTEGER AS version, video_title, ingested_date AS valid_from, (next - 1)::DATE AS valid_to,
+  sponsor AS has_sponsor_signal, commerce AS has_commerce_intent,
+  CASE WHEN version = 1 THEN NULL WHEN coalesce(sponsor, false) AND NOT was THEN 'added'
+       WHEN was AND NOT coalesce(sponsor, false) THEN 'removed' END AS sponsor_change
+FROM versions
+"""
+CREATOR_REACH_CURVE = r"""
+WITH seen AS (
+  SELECT snippet.channelId AS channel_id, id, statistics.viewCount::BIGINT AS views,
+    floor((epoch_us(_loaded_at) - epoch_us(snippet.publishedAt)) / 86400000000)::INTEGER AS age_days
+  FROM raw_videos
+), least AS (
+  SELECT channel_id, age_days, id, min(views) AS v FROM seen
+  WHERE channel_id IS NOT NULL AND id IS NOT NULL AND views IS NOT NULL AND age_days >= 0 GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY channel_id, age_days ORDER BY v) AS i, count(*) OVER (PARTITION BY channel_id, age_days) AS n FROM least
+)
+SELECT channel_id, age_days, any_value(n) AS videos, min(v) FILTER (WHERE 4 * i >= n) AS low_views,
+  min(v) FILTER (WHERE 2 * i >= n) AS median_views, min(v) FILTER (WHERE 4 * i >= 3 * n) AS high_views
+FROM placed GROUP BY channel_id, age_days
+"""
+TOPIC_CREATORS_BY_TEXT = LAYERS + r"""
+, words AS (
+  SELECT DISTINCT topic, list_filter(string_split_regex(lower(replace(topic, 'İ', 'i')), '\s+'), lambda w: w <> '') AS ws
+  FROM tracked_topics WHERE active AND topic IS NOT NULL
+), hits AS (
+  SELECT topic, channel_id, count(*) AS n FROM video_text, words
+  WHERE text IS NOT NULL AND channel_id IS NOT NULL AND len(ws) > 0 AND len(list_filter(ws, lambda w: NOT contains(text, w))) = 0
+  GROUP BY topic, channel_id
+)
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY commercial_fit_score DESC NULLS LAST, channel_id)::INTEGER AS position,
+  channel_id, n AS matching_videos, n / video_count AS share, commercial_fit_score
+FROM hits JOIN creator_profiles USING (channel_id)
+"""
+WATCHLIST_CANDIDATES = LAYERS + r"""
+, watched AS (SELECT DISTINCT channel_id FROM stg_channels),
+covered AS (SELECT DISTINCT topic FROM stg_search WHERE channel_id IN (FROM watched)),
+found AS (
+  SELECT channel_id, count(DISTINCT topic) AS topics,
+    count(DISTINCT topic) FILTER (WHERE topic NOT IN (FROM covered)) AS uncovered_topics,
+    count(DISTINCT video_id) AS hit_videos, max(ingested_date) AS last_seen
+  FROM stg_search WHERE channel_id IS NOT NULL AND channel_id NOT IN (FROM watched) GROUP BY channel_id
+)
+SELECT row_number() OVER (ORDER BY uncovered_topics DESC, topics DESC, hit_videos DESC, channel_id)::INTEGER AS position, channel_id,
+  (SELECT max(snippet.channelTitle) FROM raw_search r WHERE r.snippet.channelId = found.channel_id) AS channel_title,
+  topics, uncovered_topics, hit_videos, last_seen
+FROM found
+"""
+BRAND_CAMPAIGN_RESULTS = LAYERS + r"""
+SELECT m.brand_name, s.channel_id, count(*) AS campaign_videos, sum(s.view_count)::BIGINT AS total_views,
+  avg(s.engagement_rate) AS avg_engagement_rate, avg(s.relative_performance) AS avg_relative_performance,
+  (SELECT avg(o.relative_performance) FROM content_signals o WHERE o.channel_id = s.channel_id AND o.has_sponsor_signal = false)
+    AS unsponsored_relative_performance,
+  max(s.published_at) AS latest_published_at
+FROM content_signals s JOIN brand_video_matches m ON m.video_id = s.video_id
+WHERE s.has_sponsor_signal AND s.channel_id IS NOT NULL GROUP BY m.brand_name, s.channel_id
+"""
+SIGNAL_PHRASE_REPORT = LAYERS + "\nUNION ALL\n".join(
+    f"SELECT '{signal}' AS signal, '{phrase}' AS phrase, count(*) FILTER (WHERE contains(text, '{phrase}')) AS videos, "
+    f"count(*) FILTER (WHERE contains(text, '{phrase}') AND NOT {_any([p for p in phrases if p != phrase])}) AS sole_videos, "
+    f"count(*) FILTER (WHERE contains(text, '{phrase}')) / nullif(count(*), 0) AS share FROM video_text WHERE video_title IS NOT NULL"
+    for signal, phrases in (("sponsor", _SPONSOR), ("commerce", _COMMERCE))
+    for phrase in phrases
+)
+STATEMENTS.update(
+    {
+        "creator_score_history": CREATOR_SCORE_HISTORY,
+        "video_text_history": VIDEO_TEXT_HISTORY,
+        "creator_reach_curve": CREATOR_REACH_CURVE,
+        "topic_creators_by_text": TOPIC_CREATORS_BY_TEXT,
+        "watchlist_candidates": WATCHLIST_CANDIDATES,
+        "brand_campaign_results": BRAND_CAMPAIGN_RESULTS,
+        "signal_phrase_report": SIGNAL_PHRASE_REPORT,
+    }
+)

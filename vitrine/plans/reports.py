@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.timeutil import Instant
-from vitrine.operators import brands, collection, creators, growth, quality, staging, topics
+from vitrine.operators import brands, collection, creators, growth, history, quality, signals, staging, topics
 from vitrine.plans import transform
 from vitrine.plans.layers import Layers
 from vitrine.session import scratch_path
@@ -385,3 +385,40 @@ def video_view_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
     return growth.channel_growth(layers(spark, folder).stg_channels)
+
+
+# history
+
+
+def creator_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.creator_score_history(layers(spark, folder).stg_videos)
+
+
+def video_text_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.video_text_history(layers(spark, folder).stg_videos)
+
+
+def creator_reach_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return history.creator_reach_curve(Tables(spark, folder).raw_videos)
+
+
+# planning
+
+
+def topic_creators_by_text(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    return topics.topic_creators_by_text(ly.shared("latest_videos"), ly.creator_profiles, ly.tables.tracked_topics)
+
+
+def watchlist_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    ly = layers(spark, folder)
+    return creators.watchlist_candidates(ly.stg_search, ly.stg_channels, ly.tables.raw_search)
+
+
+def brand_campaign_results(spark: SparkSession, folder: str, as_of: Instant | None = None) -> DataFrame:
+    ly = layers(spark, folder, as_of)
+    return brands.brand_campaign_results(ly.shared("content_signals"), ly.brand_video_matches)
+
+
+def signal_phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    return signals.signal_phrase_report(layers(spark, folder).latest_videos)
