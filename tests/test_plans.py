@@ -8,7 +8,7 @@ import pytest
 from vitrine.plans import reports
 
 HELPERS = {"layers", "top_creator", "busiest_topic", "latest_video_date", "first_video_date"}
-WRITERS = {"daily_transform", "quality_gate", "raw_batch_sink"}
+WRITERS = {"daily_transform", "quality_gate", "raw_batch_sink", "publish_api_results"}
 # Reports whose unpartitioned window runs over a bounded top-n.
 BOUNDED_TOP_N = {"leaderboard_positions"}
 

@@ -106,9 +106,10 @@ def test_rebuild_with_an_empty_search_table(spark, sf0001, tmp_path):
 
 def test_quarantine_takes_bodies_with_text_after_them(spark):
     bodies = [(1, '{"items": []}'), (2, '{"items": []} xyz'), (3, ""), (4, '{"items": [{"id": "v"}]}'), (5, "{}, {}")]
+    bodies.append((6, '{"kind": "a", "kind": "b", "items": [{"id": "old", "id": "new"}]}'))
     pages = spark.createDataFrame([(i, "videos", b) for i, b in bodies], "page_id long, endpoint string, body string")
     items, quarantine = flatten_response_pages(pages)
-    assert [r["page_id"] for r in items.collect()] == [4]
+    assert sorted((r["page_id"], r["video_id"]) for r in items.collect()) == [(4, "v"), (6, "new")]
     assert sorted(r["page_id"] for r in quarantine.collect()) == [2, 3, 5]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.numeric import ratio
+from vitrine.functions.numeric import ratio, utc_date
 from vitrine.operators.staging import greatest_date, keyed_dates, snapshot_dedup, stg_videos_with_load_time, survivor_order
 
 
@@ -47,29 +47,31 @@ def video_view_velocity(raw_videos: DataFrame) -> DataFrame:
 
 
 def _at_or_before(value: str, limit: Column) -> Column:
-    """The value at the latest snapshot date not after ``limit`` (aggregate)."""
-    return F.max_by(F.when(F.col("ingested_date") <= limit, F.col(value)), F.when(F.col("ingested_date") <= limit, F.col("ingested_date")))
+    """The value at the latest snapshot date whose counters were read by the date ``limit`` (aggregate)."""
+    known = utc_date(F.col("_loaded_at")) <= limit
+    return F.max_by(F.when(known, F.col(value)), F.when(known, F.struct("_loaded_at", "ingested_date")))
 
 
 def channel_growth(staged_channels: DataFrame) -> DataFrame:
     """Per channel at its latest snapshot: subscribers and total views, and their growth over 7 and 30 days.
 
-    The comparison point is the channel's latest snapshot at least 7 (or 30)
-    days before its own latest snapshot; growth is NULL without one or when a
-    counter is hidden.
+    ``staged_channels`` has the load times. The comparison point is the channel's last reading at least 7 (or 30)
+    days before that of its latest snapshot, so a date that was filled in late counts for the day on which its counters were read.
+    Growth is NULL without such a reading or when a counter is hidden.
     """
-    last = staged_channels.groupBy(F.col("channel_id").alias("_k")).agg(F.max("ingested_date").alias("latest_date"))
-    rows = staged_channels.join(last, F.col("channel_id") == F.col("_k"), "inner")
-    d7 = F.date_sub(F.col("latest_date"), 7)
-    d30 = F.date_sub(F.col("latest_date"), 30)
+    newest = F.max_by(F.struct("ingested_date", "_loaded_at"), "ingested_date")
+    last = staged_channels.groupBy(F.col("channel_id").alias("_k")).agg(newest.alias("_last"))
+    rows = staged_channels.join(last, F.col("channel_id") == F.col("_k"), "inner").withColumn("latest_date", F.col("_last.ingested_date"))
+    read_on = utc_date(F.col("_last._loaded_at"))
+    rows = rows.withColumns({"_d7": F.date_sub(read_on, 7), "_d30": F.date_sub(read_on, 30)})
     at_last = F.col("ingested_date") == F.col("latest_date")
     agg = rows.groupBy("channel_id", "latest_date").agg(
         F.max(F.when(at_last, F.col("handle"))).alias("handle"),
         F.max(F.when(at_last, F.col("subscriber_count"))).alias("subscriber_count"),
         F.max(F.when(at_last, F.col("total_view_count"))).alias("total_view_count"),
-        _at_or_before("subscriber_count", d7).alias("subscribers_7d_before"),
-        _at_or_before("subscriber_count", d30).alias("subscribers_30d_before"),
-        _at_or_before("total_view_count", d30).alias("total_views_30d_before"),
+        _at_or_before("subscriber_count", F.col("_d7")).alias("subscribers_7d_before"),
+        _at_or_before("subscriber_count", F.col("_d30")).alias("subscribers_30d_before"),
+        _at_or_before("total_view_count", F.col("_d30")).alias("total_views_30d_before"),
     )
     return agg.select(
         "channel_id",

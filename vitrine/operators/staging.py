@@ -79,10 +79,10 @@ def stg_videos(raw_videos: DataFrame) -> DataFrame:
     return snapshot_dedup(flat, ["video_id", "ingested_date"], survivor_order()).drop("_loaded_at")
 
 
-def stg_channels(raw_channels: DataFrame, with_uploads: bool = False) -> DataFrame:
+def stg_channels(raw_channels: DataFrame, with_uploads: bool = False, with_load_time: bool = False) -> DataFrame:
     """Typed channel snapshots, one row per (channel_id, ingested_date).
 
-    ``with_uploads`` adds the uploads playlist id as ``uploads_playlist``.
+    ``with_uploads`` adds the uploads playlist id as ``uploads_playlist``, ``with_load_time`` keeps ``_loaded_at``.
     """
     cols = [
         F.col("id").alias("channel_id"),
@@ -107,7 +107,8 @@ def stg_channels(raw_channels: DataFrame, with_uploads: bool = False) -> DataFra
         F.col("total_view_count").desc_nulls_last(),
         F.col("video_count").desc_nulls_last(),
     ]
-    return snapshot_dedup(flat, ["channel_id", "ingested_date"], order).drop("_loaded_at")
+    staged = snapshot_dedup(flat, ["channel_id", "ingested_date"], order)
+    return staged if with_load_time else staged.drop("_loaded_at")
 
 
 def stg_search(raw_search: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ stg_channels AS (
          CAST(statistics.videoCount AS BIGINT) AS video_count,
          statistics.hiddenSubscriberCount AS hidden_subscriber_count,
          ingested_date,
-         contentDetails.relatedPlaylists.uploads AS uploads_playlist
+         contentDetails.relatedPlaylists.uploads AS uploads_playlist, _loaded_at
   FROM raw_channels
   WHERE id IS NOT NULL
   QUALIFY row_number() OVER (
@@ -619,13 +619,13 @@ SELECT video_id, channel_id, ingested_date, view_count, previous_date, previous_
 FROM hist WHERE ingested_date = (SELECT max(ingested_date) FROM raw_videos WHERE id IS NOT NULL)
 """
 CHANNEL_GROWTH = LAYERS + r"""
-, last AS (SELECT channel_id, max(ingested_date) AS latest_date FROM stg_channels GROUP BY channel_id),
-rows AS (SELECT s.*, l.latest_date FROM stg_channels s JOIN last l ON s.channel_id = l.channel_id),
-now AS (SELECT * FROM rows WHERE ingested_date = latest_date),
-b7 AS (SELECT channel_id, subscriber_count FROM rows WHERE ingested_date <= latest_date - 7
-       QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY ingested_date DESC) = 1),
-b30 AS (SELECT channel_id, subscriber_count, total_view_count FROM rows WHERE ingested_date <= latest_date - 30
-        QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY ingested_date DESC) = 1)
+, now AS (SELECT *, ingested_date AS latest_date FROM stg_channels
+          QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY ingested_date DESC) = 1),
+rows AS (SELECT s.*, date_diff('day', s._loaded_at, n._loaded_at) AS days_before FROM stg_channels s JOIN now n ON s.channel_id = n.channel_id),
+b7 AS (SELECT channel_id, subscriber_count FROM rows WHERE days_before >= 7
+       QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY _loaded_at DESC, ingested_date DESC) = 1),
+b30 AS (SELECT channel_id, subscriber_count, total_view_count FROM rows WHERE days_before >= 30
+        QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY _loaded_at DESC, ingested_date DESC) = 1)
 SELECT n.channel_id, n.handle, n.latest_date, n.subscriber_count,
   b7.subscriber_count AS subscribers_7d_before, n.subscriber_count - b7.subscriber_count AS subscriber_growth_7d,
   b30.subscriber_count AS subscribers_30d_before, n.subscriber_count - b30.subscriber_count AS subscriber_growth_30d,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.timeutil import Instant
 from vitrine.operators import brands, collection, creators, growth, history, quality, signals, staging, topics
-from vitrine.plans import transform
+from vitrine.plans import publish, transform
 from vitrine.plans.layers import Layers
 from vitrine.session import scratch_path
 from vitrine.sources import batches, pages
@@ -384,7 +384,7 @@ def video_view_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
-    return growth.channel_growth(layers(spark, folder).stg_channels)
+    return growth.channel_growth(staging.stg_channels(Tables(spark, folder).raw_channels, with_load_time=True))
 
 
 # history
@@ -402,6 +402,14 @@ def creator_reach_curve(spark: SparkSession, folder: str) -> DataFrame:
     return history.creator_reach_curve(Tables(spark, folder).raw_videos)
 
 
+# publishing
+
+
+def publish_api_results(spark: SparkSession, folder: str, root: str | None = None, as_of: Instant | None = None) -> DataFrame:
+    """Write every response of the read API under ``root`` (a fresh scratch folder by default); one row per listed item."""
+    return publish.publish_api_results(layers(spark, folder, as_of), root or scratch_path(spark, "responses"))
+
+
 # planning
 
 

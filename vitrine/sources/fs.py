@@ -39,6 +39,28 @@ class FileSystem:
             return False
         return True
 
+    def replace(self, src: str, dst: str) -> None:
+        """Move a file to a path in one step, in place of the file that may be there."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._p(dst).toUri(), self._conf).rename(self._p(src), self._p(dst), options)
+
+    def write_text(self, path: str, text: str) -> None:
+        out = self._fs.create(self._p(path), False)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file, or None if there is none."""
+        if not self.exists(path):
+            return None
+        source = self._fs.open(self._p(path))
+        try:
+            return bytes(source.readAllBytes()).decode()
+        finally:
+            source.close()
+
     def delete_own(self, path: str) -> None:
         """Remove a folder this process created in the same run."""
         self._fs.delete(self._p(path), True)

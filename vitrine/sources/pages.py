@@ -17,7 +17,12 @@ def _get(item, path: str, type_: str):
 
 
 def flatten_response_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (items, quarantine): one row per item of each distinct page, and page ids with invalid JSON."""
+    """Return (items, quarantine): one row per item of each distinct page, and page ids with invalid JSON.
+
+    A key may occur twice in an object, as JSON allows; the last one counts. For that, this sets
+    ``spark.sql.variant.allowDuplicateKeys`` in the session.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     distinct_pages = pages.dropDuplicates(["page_id"]).select(
         "page_id", "endpoint", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]"))).alias("_whole")
     )

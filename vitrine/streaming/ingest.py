@@ -9,17 +9,19 @@ like any other.
 
 ``stg_videos_incremental`` keeps the staged video table current by merging
 newly landed raw video rows on (video_id, ingested_date): a row replaces the
-stored one when it was loaded later. Each micro-batch rewrites only the date
-partitions it touches, and replaying a micro-batch gives the same table.
+stored one when it was loaded later. Each micro-batch writes only the dates that it touches
+and puts them in place in one step; replaying a micro-batch gives the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators.staging import STG_VIDEO_COLUMNS, snapshot_dedup, stg_videos_with_load_time, survivor_order
-from vitrine.session import materialize
+from vitrine.sources import pointer
 from vitrine.sources.batches import JSON_OPTIONS, check_entity
 from vitrine.sources.fs import FileSystem
 from vitrine.sources.schemas import RAW_SCHEMAS, RAW_TABLE_OF_ENTITY
@@ -43,15 +45,22 @@ def incremental_ingest(
     category: str = "beauty",
     max_files: int | None = None,
 ) -> None:
-    """Append every batch file landed since the last run to its raw table, then stop."""
+    """Append every batch file landed since the last run to its raw table, then stop.
+
+    A table that holds rows of other writers is refused: beside the stream's own files, readers would no longer see them.
+    """
     for entity in entities:
+        table = f"{raw_root.rstrip('/')}/{RAW_TABLE_OF_ENTITY[entity]}"
+        fs = FileSystem(spark, table)
+        if fs.exists(table) and not fs.exists(f"{table}/_spark_metadata") and fs.list_dirs(table) + fs.list_files(table):
+            raise RuntimeError(f"{table} holds rows that the incremental ingest did not write; ingest into another table")
         stream = landed_stream(spark, landing_root, entity, category, max_files)
         query = (
             stream.writeStream.format("parquet")
             .partitionBy("ingested_date")
             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{entity}")
             .trigger(availableNow=True)
-            .start(f"{raw_root.rstrip('/')}/{RAW_TABLE_OF_ENTITY[entity]}")
+            .start(table)
         )
         query.awaitTermination()
 
@@ -76,24 +85,26 @@ def raw_row_counts(spark: SparkSession, raw_root: str, entities: tuple[str, ...]
 
 
 def merge_staged_videos(batch: DataFrame, staged_path: str) -> None:
-    """Upsert one micro-batch of raw video rows into the staged table at ``staged_path``."""
+    """Upsert one micro-batch of raw video rows into the staged table at ``staged_path``.
+
+    The dates that the batch touches are written anew beside the old ones, and then a small file that
+    names the folder of each date is replaced. A merge that is stopped before that leaves the table as it was. Folders that are no
+    longer named stay until they are removed by hand.
+    """
     spark = batch.sparkSession
     incoming = stg_videos_with_load_time(batch)
-    dates = [r[0] for r in incoming.select("ingested_date").distinct().collect()]
+    dates = [r[0].isoformat() for r in incoming.select("ingested_date").distinct().collect()]
     if not dates:
         return
-    fs = FileSystem(spark, staged_path)
+    folders = pointer.current(spark, staged_path)
+    stored = [f"{staged_path.rstrip('/')}/{folders[d]}" for d in dates if d in folders]
     candidates = incoming
-    if fs.exists(staged_path):
-        stored = spark.read.parquet(staged_path).where(F.col("ingested_date").isin(dates))
-        candidates = incoming.unionByName(stored)
-    merged = materialize(snapshot_dedup(candidates, ["video_id", "ingested_date"], survivor_order()), "staged-merge")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingested_date")
-        .parquet(staged_path)
-    )
+    if stored:
+        candidates = incoming.unionByName(spark.read.schema(incoming.schema).parquet(*stored))
+    merged = snapshot_dedup(candidates, ["video_id", "ingested_date"], survivor_order())
+    version = f"merge-{uuid.uuid4().hex}"
+    merged.withColumn("day", F.col("ingested_date")).write.partitionBy("day").parquet(f"{staged_path.rstrip('/')}/{version}")
+    pointer.switch(spark, staged_path, folders | {d: f"{version}/day={d}" for d in dates})
 
 
 def stg_videos_incremental(
@@ -116,5 +127,8 @@ def stg_videos_incremental(
 
 
 def read_staged_videos(spark: SparkSession, staged_path: str) -> DataFrame:
-    """The incrementally maintained staged videos, without the load time kept for merging."""
-    return spark.read.parquet(staged_path).select(*STG_VIDEO_COLUMNS)
+    """The incrementally maintained staged videos, without the load time kept for merging; none before the first merge."""
+    schema = stg_videos_with_load_time(spark.createDataFrame([], RAW_SCHEMAS["videos"])).schema
+    folders = [f"{staged_path.rstrip('/')}/{f}" for f in pointer.current(spark, staged_path).values()]
+    rows = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return rows.select(*STG_VIDEO_COLUMNS)
