@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from vitrine.session import materialize
 
-LEAF = 64
+LEAF = 256
 FANOUT = 16
 TREE = 8192
 QUERY_BLOCK = 256
@@ -116,7 +116,7 @@ def search(queries: DataFrame, trees: DataFrame, k: int, same_label: bool) -> Da
     ``queries`` has (id, tag, label, low, high, vector): only scores in [low, high] count, and only rows with the
     query's label, or with another one. A query never finds its own id.
     """
-    asked = materialize(_packs(queries, QUERY_BLOCK, ["id", "label", "tag", "low", "high"], False), "query-blocks")
+    asked = materialize(_packs(queries.sortWithinPartitions("id"), QUERY_BLOCK, ["id", "label", "tag", "low", "high"], False), "query-blocks")
     cores = queries.sparkSession.sparkContext.defaultParallelism
     side = math.ceil(math.sqrt(8 * cores))
     # Blocks meet, not rows: each row of this join is the search of a whole tree for a whole block of queries.
@@ -159,20 +159,29 @@ def search(queries: DataFrame, trees: DataFrame, k: int, same_label: bool) -> Da
                 up, down = np.maximum(q, 0), np.minimum(q, 0)
                 reach = [up @ high.T + down @ low.T for low, high, _, _ in levels]
                 least = [up @ low.T + down @ high.T for low, high, _, _ in levels]
+                allowed = {}
+                for label in set(asked_labels):
+                    fits = [(a <= label) & (b >= label) if same_label else (a != label) | (b != label) for _, _, a, b in levels]
+                    allowed[label] = [f.tolist() for f in fits]
+                ranked = {}
                 for j, label in enumerate(asked_labels):
-                    if same_label:
-                        allowed = [((a <= label) & (b >= label)).tolist() for _, _, a, b in levels]
-                    else:
-                        allowed = [((a != label) | (b != label)).tolist() for _, _, a, b in levels]
+                    if j == 0 or ids[j] != ids[j - 1]:
+                        ranked = {}  # leaves scored for this id, used for all its ranges
 
                     def scores_of(leaf: int, low: float, high: float) -> list[tuple[int, int]]:
-                        part = slice(leaf * LEAF, (leaf + 1) * LEAF)
-                        scores = v[part] @ q[j]
-                        good = (scores >= low) & (scores <= high) & ((labels[part] == label) == same_label) & (others[part] != ids[j])
-                        at = np.flatnonzero(good)
-                        return list(zip(scores[at].astype(np.int64).tolist(), (-others[part][at]).tolist()))
-
-                    best_first([r[j].tolist() for r in reach], [r[j].tolist() for r in least], allowed, scores_of, lows[j], highs[j], k, best[j])
+                        if leaf not in ranked:
+                            part = slice(leaf * LEAF, (leaf + 1) * LEAF)
+                            at = np.flatnonzero(((labels[part] == label) == same_label) & (others[part] != ids[j]))
+                            scores, last = (v[part] @ q[j])[at].astype(np.int64), -others[part][at]
+                            order = np.lexsort((last, scores))
+                            ranked[leaf] = scores[order], last[order]
+                        scores, last = ranked[leaf]
+                        end = int(scores.searchsorted(high, "right"))
+                        best = slice(max(end - k, 0), end)
+                        return [x for x in zip(scores[best].tolist(), last[best].tolist()) if x[0] >= low]
+
+                    reaches, leasts = ([x[j].tolist() for x in bounds] for bounds in (reach, least))
+                    best_first(reaches, leasts, allowed[label], scores_of, lows[j], highs[j], k, best[j])
         yield found()
 
     return pairs.select(*columns).mapInArrow(run, "id long, tag long, found long, score long")
