@@ -20,11 +20,19 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't use; Spark tells names apart without regard to case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are unlikely to be toxic. Null and empty texts stay."""
     model = jobs.severity_model(docs, _labels(spark, sf_dir))
-    scored = toxicity.with_severity(docs, model, name="_severity")
-    return scored.where(F.col("_severity.toxic") < jobs.TOXIC).select(*docs.columns)
+    name = _free_name(docs, "severity")
+    return toxicity.with_severity(docs, model, name=name).where(F.col(name)["toxic"] < jobs.TOXIC).drop(name)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +40,8 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vote = jobs.quality_vote(docs, _labels(spark, sf_dir))
     if not len(vote.labels):
         return docs
-    return lsa_quality.with_quality(docs, vote, name="_quality").where(F.col("_quality") >= jobs.GOOD).select(*docs.columns)
+    name = _free_name(docs, "quality")
+    return lsa_quality.with_quality(docs, vote, name=name).where(F.col(name) >= jobs.GOOD).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
