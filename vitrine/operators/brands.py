@@ -9,9 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.config import SPONSOR_PHRASES
+from vitrine.functions.numeric import ratio, utc_date
 from vitrine.functions.ranking import global_position, grouped_position
-from vitrine.functions.text import content_text, fold
+from vitrine.functions.text import contains_any, content_text, fold
 from vitrine.operators.matching import match_terms
+from vitrine.operators.staging import snapshot_dedup
+from vitrine.session import materialize
+
 
 def brand_keys(brands: DataFrame) -> DataFrame:
     """One row per distinct brand name with its folded match key."""
@@ -108,3 +113,37 @@ def brand_campaign_results(signals: DataFrame, matches: DataFrame) -> DataFrame:
         "unsponsored_relative_performance",
         "latest_published_at",
     )
+
+
+def brand_share_of_voice(
+    staged_videos: DataFrame, brands: DataFrame, sponsor_phrases: tuple[str, ...] = SPONSOR_PHRASES, max_broadcast: int = 5000
+) -> DataFrame:
+    """Per brand and week of publication: new videos that mention the brand, their reach, and the brand's share of all mentions.
+
+    A video counts as its last snapshot shows it, also when it is gone from the latest one. Every brand has a row for
+    every week in which any video was published.
+    """
+    last = snapshot_dedup(staged_videos, ["video_id"], [F.col("ingested_date").desc()])
+    published = utc_date(F.col("published_at"))
+    text = content_text(F.col("video_title"), F.col("description"))
+    videos = last.where(F.col("video_title").isNotNull() & F.col("published_at").isNotNull()).select(
+        F.date_sub(published, F.weekday(published)).alias("week"),
+        "channel_id",
+        "view_count",
+        contains_any(text, sponsor_phrases).alias("_sponsored"),
+        text.alias("text"),
+    )
+    videos = materialize(videos, "videos-by-week")
+    mentions = match_terms(videos, brand_keys(brands), max_broadcast, "text", "brand_key").groupBy("brand_name", "week").agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.count_if("_sponsored").alias("sponsored_videos"),
+        F.count_distinct("channel_id").alias("creators"),
+        F.sum("view_count").alias("total_views"),
+    )
+    # The result has a row for each brand and week; weeks are as few as the calendar has.
+    names = brands.where(F.col("brand_name").isNotNull()).select("brand_name").distinct()
+    grid = names.crossJoin(F.broadcast(videos.select("week").distinct()))
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("videos", "sponsored_videos", "creators", "total_views")}
+    whole = grid.join(mentions, ["brand_name", "week"], "left").withColumns(counts)
+    sums = mentions.groupBy("week").agg(F.sum("videos").alias("_all"))
+    return whole.join(sums, "week", "left").select("brand_name", "week", *counts, ratio(F.col("videos"), F.col("_all")).alias("share_of_voice"))

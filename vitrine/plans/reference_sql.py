@@ -744,8 +744,25 @@ SIGNAL_PHRASE_REPORT = LAYERS + "\nUNION ALL\n".join(
     for signal, phrases in (("sponsor", _SPONSOR), ("commerce", _COMMERCE))
     for phrase in phrases
 )
+BRAND_SHARE_OF_VOICE = _ALL_TEXTS + r"""
+, videos AS (
+  SELECT *, date_trunc('week', published_at AT TIME ZONE 'UTC')::DATE AS week
+  FROM (FROM flagged QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY ingested_date DESC) = 1)
+  WHERE video_title IS NOT NULL AND published_at IS NOT NULL
+), cells AS (
+  SELECT * FROM (SELECT DISTINCT brand_name FROM brand_catalog WHERE brand_name IS NOT NULL), (SELECT DISTINCT week FROM videos)
+), counted AS (
+  SELECT c.brand_name, c.week, count(v.video_id) AS videos, count(*) FILTER (WHERE v.sponsor) AS sponsored_videos,
+    count(DISTINCT v.channel_id) AS creators, coalesce(sum(v.view_count), 0)::BIGINT AS total_views
+  FROM cells c LEFT JOIN brand_keys k USING (brand_name)
+    LEFT JOIN videos v ON v.week = c.week AND length(k.brand_key) > 0 AND contains(v.text, k.brand_key)
+  GROUP BY c.brand_name, c.week
+)
+SELECT *, videos / nullif(sum(videos) OVER (PARTITION BY week), 0) AS share_of_voice FROM counted
+"""
 STATEMENTS.update(
     {
+        "brand_share_of_voice": BRAND_SHARE_OF_VOICE,
         "creator_score_history": CREATOR_SCORE_HISTORY,
         "video_text_history": VIDEO_TEXT_HISTORY,
         "creator_reach_curve": CREATOR_REACH_CURVE,

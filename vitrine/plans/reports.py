@@ -428,5 +428,10 @@ def brand_campaign_results(spark: SparkSession, folder: str, as_of: Instant | No
     return brands.brand_campaign_results(ly.shared("content_signals"), ly.brand_video_matches)
 
 
+def brand_share_of_voice(spark: SparkSession, folder: str) -> DataFrame:
+    ly = layers(spark, folder)
+    return brands.brand_share_of_voice(ly.stg_videos, ly.tables.brand_catalog, ly.settings.sponsor_phrases, ly.settings.max_broadcast_terms)
+
+
 def signal_phrase_report(spark: SparkSession, folder: str) -> DataFrame:
     return signals.signal_phrase_report(layers(spark, folder).latest_videos)
