@@ -6,7 +6,7 @@ id alone), so history is restated on every rebuild.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import rate, ratio, round_half_away
@@ -14,6 +14,7 @@ from vitrine.functions.ranking import global_position, grouped_position
 from vitrine.functions.text import content_text, fold
 from vitrine.operators.matching import match_terms
 from vitrine.operators.staging import greatest_date
+from vitrine.session import materialize
 
 DAILY_COLUMNS = [
     "topic",
@@ -158,3 +159,40 @@ def topic_creators_by_text(latest_videos: DataFrame, profiles: DataFrame, tracke
     ranked = grouped_position(scored, ["topic"], [F.col("commercial_fit_score").desc_nulls_last(), F.col("channel_id").asc()])
     share = F.col("matching_videos") / F.col("video_count")
     return ranked.select("topic", "position", "channel_id", "matching_videos", share.alias("share"), "commercial_fit_score")
+
+
+def word_pairs(text: Column) -> Column:
+    """The distinct pairs of neighbouring words in a text, folded and joined by a space; punctuation between them is ignored."""
+    words = F.regexp_extract_all(fold(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+    pairs = F.zip_with(F.slice(words, 1, F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_distinct(pairs)
+
+
+def emerging_topics(search: DataFrame, staged_videos: DataFrame, tracked_topics: DataFrame, days: int = 7) -> DataFrame:
+    """Two-word phrases that a larger share of videos uses in their titles than in the ``days`` before, and that no active topic has.
+
+    The latest period ends at the last date with a title. A video counts once per phrase and period, however many of
+    its titles have it.
+    """
+    columns = ["video_id", "ingested_date", "video_title"]
+    titles = search.select(columns).unionByName(staged_videos.select(columns)).where(F.col("video_title").isNotNull())
+    age = F.datediff(greatest_date(titles), F.col("ingested_date"))
+    recent = titles.where(age < 2 * days).select("video_id", (age < days).alias("_current"), "video_title")
+    # Most titles repeat from day to day; each is cut into phrases once.
+    recent = materialize(recent.distinct(), "recent-titles")
+    periods = {"current": F.col("_current"), "prior": ~F.col("_current")}
+
+    def used(name: str) -> Column:
+        return F.max(periods[name].cast("long")).alias(name)
+
+    videos = recent.groupBy("video_id").agg(*map(used, periods)).agg(*[F.sum(p).alias(f"all_{p}") for p in periods])
+    uses = recent.select("video_id", "_current", F.explode(word_pairs(F.col("video_title"))).alias("phrase"))
+    counts = uses.groupBy("phrase", "video_id").agg(*map(used, periods)).groupBy("phrase").agg(
+        *[F.sum(p).alias(f"{p}_videos") for p in periods]
+    )
+    known = tracked_topics.where("active").select(F.explode(word_pairs(F.col("topic"))).alias("phrase"))
+    shares = {f"{p}_share": F.coalesce(ratio(F.col(f"{p}_videos"), F.col(f"all_{p}")), F.lit(0.0)) for p in periods}
+    # One row of totals.
+    shared = counts.join(known, "phrase", "left_anti").crossJoin(F.broadcast(videos)).withColumns(shares)
+    return shared.where("current_share > prior_share").select("phrase", "current_videos", "prior_videos", *shares)

@@ -772,3 +772,29 @@ STATEMENTS.update(
         "signal_phrase_report": SIGNAL_PHRASE_REPORT,
     }
 )
+
+EMERGING_TOPICS = LAYERS + r"""
+, titles AS (
+  SELECT video_id, ingested_date, video_title FROM stg_search WHERE video_title IS NOT NULL
+  UNION ALL SELECT video_id, ingested_date, video_title FROM stg_videos WHERE video_title IS NOT NULL
+), weeks AS (
+  SELECT video_id, date_diff('day', ingested_date, (SELECT max(ingested_date) FROM titles)) // 7 AS week,
+    regexp_extract_all(lower(replace(video_title, 'İ', 'i')), '[\p{L}\p{M}\p{Nd}]+') AS words
+  FROM titles
+), topic_words AS (
+  SELECT regexp_extract_all(lower(replace(topic, 'İ', 'i')), '[\p{L}\p{M}\p{Nd}]+') AS words FROM tracked_topics WHERE active
+), known AS (
+  SELECT words[i] || ' ' || words[i + 1] AS phrase FROM topic_words, range(1, len(words)) t(i)
+), uses AS (
+  SELECT DISTINCT video_id, week, words[i] || ' ' || words[i + 1] AS phrase FROM weeks, range(1, len(words)) t(i) WHERE week < 2
+), counted AS (
+  SELECT phrase, count(*) FILTER (WHERE week = 0) AS current_videos, count(*) FILTER (WHERE week = 1) AS prior_videos
+  FROM uses GROUP BY phrase
+), shares AS (
+  SELECT *, current_videos / (SELECT count(DISTINCT video_id) FROM weeks WHERE week = 0) AS current_share,
+    coalesce(prior_videos / nullif((SELECT count(DISTINCT video_id) FROM weeks WHERE week = 1), 0), 0) AS prior_share
+  FROM counted
+)
+SELECT * FROM shares WHERE current_share > prior_share AND phrase NOT IN (SELECT phrase FROM known)
+"""
+STATEMENTS["emerging_topics"] = EMERGING_TOPICS

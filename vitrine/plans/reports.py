@@ -418,6 +418,11 @@ def topic_creators_by_text(spark: SparkSession, folder: str, as_of: Instant | No
     return topics.topic_creators_by_text(ly.shared("latest_videos"), ly.creator_profiles, ly.tables.tracked_topics)
 
 
+def emerging_topics(spark: SparkSession, folder: str) -> DataFrame:
+    ly = layers(spark, folder)
+    return topics.emerging_topics(ly.stg_search, ly.stg_videos, ly.tables.tracked_topics)
+
+
 def watchlist_candidates(spark: SparkSession, folder: str) -> DataFrame:
     ly = layers(spark, folder)
     return creators.watchlist_candidates(ly.stg_search, ly.stg_channels, ly.tables.raw_search)
