@@ -96,6 +96,19 @@ def test_matching_is_the_same_in_blocks_of_any_size(spark):
         assert sorted((r["doc"], r["term_key"]) for r in match_terms(docs, terms, block).collect()) == brute
 
 
+def test_a_large_catalogue_gives_the_same_pairs_as_a_small_one(spark):
+    rng = random.Random(3)
+    word = lambda n: "".join(rng.choices("abc 🙂é\n'", k=n))
+    texts = [word(rng.randint(0, 60)) for _ in range(150)] + [None, "", "ab", "abc" * 3000]
+    keys = sorted({word(rng.randint(1, 5)) for _ in range(300)} | {"abc", "🙂", "ab"})
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc int, text string")
+    # Some keys belong to two names.
+    terms = spark.createDataFrame([(f"n{i}", k) for i, k in enumerate(keys + keys[:9])], "name string, term_key string")
+    want = sorted((d, n) for d, text in enumerate(texts) if text for n, k in terms.collect() if k in text)
+    for block in (150, 5000):
+        assert sorted((r["doc"], r["name"]) for r in match_terms(docs, terms, block, few=10).collect()) == want
+
+
 def test_text_folding_and_phrase_flags(spark):
     df = spark.createDataFrame(
         [("İndirim var", None), ("FİYATI", "yok"), ("blink", "x"), (None, "sponsor"), ("Reklam", "trendyol link")],
