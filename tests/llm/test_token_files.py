@@ -87,11 +87,24 @@ def test_words_encoded_apart_give_the_ids_of_whole_texts():
     # Made up for the test: odd spaces, combining marks, final sigma, contractions, names of special tokens.
     parts = ["Don't", "ÉTÉ,", "e\u0301te\u0301", "\u0301a", "ΟΔΟΣ", "İki", "ſ", "ß?", "ÀÿÞ!", "x.y", "...", "?!", "a\x1cb", "\u00a0", "\r\n", "\t", "12ab", "日本語", "🎉👍🏽"]
     parts += ["<|endoftext|>", "", " ", "\n", "the", "The,", "THE.", "l’été", "'s", "it's", "a" * 300, "µª", "."]
+    parts += ["end.***", "a<|endoftext|>", "x=\u0338", "(a)", "été&&&", "z'", "z.'s", "%%%"]
     rng = random.Random(3)
     for text in [*parts, *[rng.choice(("", " ", "\n")).join(rng.choices(parts, k=12)) for _ in range(3000)]]:
         assert np.frombuffer(words.encode(text), "<i4").tolist() == encoder.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_frequent_words_stay_known_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 50)
+    words = token_files.WordEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    seen, tokenize = [], words.tokenizer.model.tokenize
+    words.tokenize = lambda word: seen.append(word) or tokenize(word)
+    rare = ["".join(random.Random(i).choices("abcdefgh", k=12)) for i in range(1000)]  # made up for the test
+    for word in rare:
+        words.encode(f"often {word} often,***")
+    assert seen.count("often") == 1 and len(seen) == 1001
+    assert len(words) <= 50 and len(words.older) <= 50
+
+
 def test_layout(written):
     files = glob.glob(os.path.join(written, "tokens", "*.parquet"))
     groups = [g for f in files for m in [pq.ParquetFile(f).metadata] for g in map(m.row_group, range(m.num_row_groups))]

@@ -15,8 +15,11 @@ from __future__ import annotations
 
 import os
 import re
+import string
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,11 +34,12 @@ PAGE_ROWS = 2000
 # Ids handed from Python to Spark at once.
 BATCH_IDS = 1 << 20
 
-# Words remembered by a task; beyond that it forgets them all and starts anew.
+# Words that a Python worker remembers before it starts anew; until the next time it keeps the older ones too.
 REMEMBERED = 300_000
 # Letters that are changed one by one, if at all, before a word is encoded.
 LETTERS = "".join(chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha())
-PUNCTUATION = ".,;:!?"
+# Signs that may follow a word; an apostrophe may belong to it.
+SIGNS = string.punctuation.replace("'", "")
 
 TOKENS = "part int, doc_id long, offset long, n_tokens long, tokens array<int>"
 
@@ -53,41 +57,56 @@ def write_options(row_group_bytes: int = ROW_GROUP_BYTES, page_rows: int = PAGE_
     }
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Gives the ids of ``tokenizer.encode`` in a fraction of its time, for BPE tokenizers that drop white space and part letters from signs.
 
-    No token of theirs reaches over a space, so words are encoded one by one and remembered. Words of plain letters, with or without a sign
+    No token of theirs reaches over a space, so words are encoded one by one and remembered: this is a dictionary from words to their packed ids.
+    When it is full, it starts anew and takes over the words that occur again. Words of plain letters, with or without signs
     after them, go to the tokenizer's model directly, in the form that its first steps give each letter; all others take the usual way.
     """
 
     def __init__(self, tokenizer):
-        self.tokenizer = tokenizer
+        super().__init__()
+        self.tokenizer, self.tokenize = tokenizer, tokenizer.model.tokenize
         prepare = lambda c: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(c))[0][0]
         self.prepared = str.maketrans({c: prepare(c) for c in LETTERS})
-        self.plain = re.compile(f"[{LETTERS}]+").fullmatch
-        self.known: dict[str, bytes] = {"": b""}
+        self.parted = re.compile(f"([{LETTERS}]+)([{re.escape(SIGNS)}]*)").fullmatch
+        self.older: dict[str, bytes] = {}
 
-    def word(self, word: str) -> bytes:
-        if self.plain(word):
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.translate(self.prepared))]
-        elif word[-1] in PUNCTUATION and self.plain(word[:-1]):
-            return (self.known.get(word[:-1]) or self.word(word[:-1])) + (self.known.get(word[-1]) or self.word(word[-1]))
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        packed = np.array(ids, "<i4").tobytes()
+    def __missing__(self, word: str) -> bytes:
+        packed = self.older.get(word)
+        if packed is None:
+            packed = self.word(word)
         if len(word) <= 64:
-            if len(self.known) >= REMEMBERED:
-                self.known = {"": b""}
-            self.known[word] = packed
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = packed
         return packed
 
+    def word(self, word: str) -> bytes:
+        parts = self.parted(word)
+        if parts is None:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif parts[2]:
+            return self[parts[1]] + self[parts[2]]
+        else:
+            ids = [t.id for t in self.tokenize(word.translate(self.prepared))]
+        return struct.pack(f"<{len(ids)}i", *ids)
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers."""
-        out = []
-        for word in text.replace("\n", " ").split(" "):
-            ids = self.known.get(word)
-            out.append(self.word(word) if ids is None else ids)
-        return b"".join(out)
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def load_encoder(tokenizer: str, by_word: bool):
+    """The tokenizer of a file's content, or its ``WordEncoder``. A Python worker keeps it, with the words it knows, for its next tasks."""
+    from tokenizers import Tokenizer
+
+    encoder = Tokenizer.from_str(tokenizer)
+    encoder.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+    return WordEncoder(encoder) if by_word else encoder
 
 
 def encode_in_order(
@@ -107,11 +126,7 @@ def encode_in_order(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(held.value)
-        encoder.encode_special_tokens = True  # names of special tokens in a text are ordinary text
-        words = WordEncoder(encoder) if by_word else None
+        encoder = load_encoder(held.value, by_word)
         part, offset = TaskContext.get().partitionId(), 0
 
         def rows(ids: list[int | None], lists: list[np.ndarray]) -> pa.RecordBatch:
@@ -128,7 +143,7 @@ def encode_in_order(
             ids, lists, waiting = [], [], 0
             for key, value in zip(batch.column(0), batch.column(1)):
                 if by_word:
-                    found = np.frombuffer(words.encode(value.as_py()), "<i4")
+                    found = np.frombuffer(encoder.encode(value.as_py()), "<i4")
                 else:
                     found = np.array(encoder.encode(value.as_py(), add_special_tokens=False).ids, np.int32)
                 ids.append(key.as_py())
