@@ -13,8 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def snapshot_dedup(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first in ``order``."""
+def snapshot_dedup(df: DataFrame, keys: list[str], order: list[Column], ranged: bool = False) -> DataFrame:
+    """One row per ``keys``: the first in ``order``.
+
+    With ``ranged``, each task gets one range of the keys and returns it sorted, so the result can be written in
+    that order without another shuffle.
+    """
+    if ranged:
+        df = df.repartitionByRange(*keys)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_dedup_rank", F.row_number().over(w)).where(F.col("_dedup_rank") == 1).drop("_dedup_rank")
 
@@ -73,16 +79,19 @@ def stg_videos_with_load_time(raw_videos: DataFrame) -> DataFrame:
     )
 
 
-def stg_videos(raw_videos: DataFrame) -> DataFrame:
-    """Typed video snapshots, one row per (video_id, ingested_date)."""
+def stg_videos(raw_videos: DataFrame, ranged: bool = False) -> DataFrame:
+    """Typed video snapshots, one row per (video_id, ingested_date); ``ranged`` as in ``snapshot_dedup``."""
     flat = stg_videos_with_load_time(raw_videos)
-    return snapshot_dedup(flat, ["video_id", "ingested_date"], survivor_order()).drop("_loaded_at")
+    return snapshot_dedup(flat, ["ingested_date", "video_id"], survivor_order(), ranged).drop("_loaded_at")
 
 
-def stg_channels(raw_channels: DataFrame, with_uploads: bool = False, with_load_time: bool = False) -> DataFrame:
+def stg_channels(
+    raw_channels: DataFrame, with_uploads: bool = False, with_load_time: bool = False, ranged: bool = False
+) -> DataFrame:
     """Typed channel snapshots, one row per (channel_id, ingested_date).
 
-    ``with_uploads`` adds the uploads playlist id as ``uploads_playlist``, ``with_load_time`` keeps ``_loaded_at``.
+    ``with_uploads`` adds the uploads playlist id as ``uploads_playlist``, ``with_load_time`` keeps ``_loaded_at``;
+    ``ranged`` as in ``snapshot_dedup``.
     """
     cols = [
         F.col("id").alias("channel_id"),
@@ -107,12 +116,15 @@ def stg_channels(raw_channels: DataFrame, with_uploads: bool = False, with_load_
         F.col("total_view_count").desc_nulls_last(),
         F.col("video_count").desc_nulls_last(),
     ]
-    staged = snapshot_dedup(flat, ["channel_id", "ingested_date"], order)
+    staged = snapshot_dedup(flat, ["ingested_date", "channel_id"], order, ranged)
     return staged if with_load_time else staged.drop("_loaded_at")
 
 
-def stg_search(raw_search: DataFrame) -> DataFrame:
-    """Keyword search hits, one row per (video_id, topic, ingested_date); topics kept exactly as given."""
+def stg_search(raw_search: DataFrame, ranged: bool = False) -> DataFrame:
+    """Keyword search hits, one row per (video_id, topic, ingested_date); topics kept exactly as given.
+
+    ``ranged`` as in ``snapshot_dedup``.
+    """
     flat = raw_search.where(F.col("id.videoId").isNotNull() & F.col("_keyword").isNotNull()).select(
         F.col("id.videoId").alias("video_id"),
         F.col("_keyword").alias("topic"),
@@ -126,7 +138,7 @@ def stg_search(raw_search: DataFrame) -> DataFrame:
         F.col("video_title").desc_nulls_last(),
         F.col("channel_id").desc_nulls_last(),
     ]
-    return snapshot_dedup(flat, ["video_id", "topic", "ingested_date"], order).drop("_loaded_at")
+    return snapshot_dedup(flat, ["ingested_date", "video_id", "topic"], order, ranged).drop("_loaded_at")
 
 
 def greatest_date(df: DataFrame, date_col: str = "ingested_date") -> Column:

@@ -7,7 +7,7 @@ written once as Parquet tables under the session's checkpoint folder, the way
 a warehouse would keep them: later plans read the written rows (with column pruning and filter
 pushdown) instead of repeating the dedup and joins, and a lost executor does
 not force a recomputation from the raw tables. ``pinned=False`` keeps everything
-lazy. ``as_of`` is the run time that anchors the trailing baseline
+lazy. ``ranged=True`` gives the staging tables in ranges of snapshot date and key, for writing them by date. ``as_of`` is the run time that anchors the trailing baseline
 window. When it is not given it is the scheduled rebuild time of the latest
 snapshot: ``rebuild_hour_utc`` on the day after the greatest snapshot date.
 """
@@ -41,11 +41,13 @@ class Layers:
         as_of: Instant | None = None,
         settings: Settings = DEFAULT_SETTINGS,
         pinned: bool = True,
+        ranged: bool = False,
     ):
         self.tables = tables
         self.settings = settings
         self._as_of = as_of
         self.pinned = pinned
+        self.ranged = ranged
         self._given: set[str] = set()
 
     def use(self, name: str, df: DataFrame) -> None:
@@ -80,15 +82,15 @@ class Layers:
     # staging
     @cached_property
     def stg_videos(self) -> DataFrame:
-        return staging.stg_videos(self.tables.raw_videos)
+        return staging.stg_videos(self.tables.raw_videos, ranged=self.ranged)
 
     @cached_property
     def stg_channels(self) -> DataFrame:
-        return staging.stg_channels(self.tables.raw_channels)
+        return staging.stg_channels(self.tables.raw_channels, ranged=self.ranged)
 
     @cached_property
     def stg_search(self) -> DataFrame:
-        return staging.stg_search(self.tables.raw_search)
+        return staging.stg_search(self.tables.raw_search, ranged=self.ranged)
 
     @cached_property
     def latest_videos(self) -> DataFrame:

@@ -40,7 +40,7 @@ def run_daily_transform(
 ) -> RebuildResult:
     """Rebuild all derived tables under ``root`` (one Parquet folder per table)."""
     spark = tables.spark
-    layers = Layers(tables, as_of, settings, pinned=False)
+    layers = Layers(tables, as_of, settings, pinned=False, ranged=True)
     written: dict[str, DataFrame] = {}
     status: list[tuple] = []
 
@@ -49,10 +49,9 @@ def run_daily_transform(
         df = layers.table(name)
         if name in STAGING_TABLES:
             # Staged snapshots grow by one date a day; partitioning by it lets the
-            # latest-snapshot reads of later layers prune to one folder. Ranging the
-            # rows on (date, key) first makes each task write one or two date
+            # latest-snapshot reads of later layers prune to one folder. The layers
+            # come in ranges of (date, key), so each task writes one or two date
             # folders instead of a file for every date.
-            df = df.repartitionByRange(F.col("ingested_date"), F.col(df.columns[0]))
             writer = df.write.mode("overwrite").partitionBy("ingested_date")
         else:
             writer = df.write.mode("overwrite")
