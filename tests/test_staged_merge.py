@@ -1,11 +1,15 @@
 """The incremental staging keeps its table whole when it is stopped, and the ingest refuses tables of other writers."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import staging
 from vitrine.operators.staging import stg_videos
 from vitrine.sources import pointer
 from vitrine.sources.batches import load_batches, raw_batch_sink
+from vitrine.sources.schemas import RAW_VIDEO_SCHEMA
 from vitrine.sources.tables import Tables
 from vitrine.streaming import ingest
 
@@ -45,3 +49,15 @@ def test_the_stream_refuses_a_table_that_batches_were_loaded_into(spark, sf0001,
     load_batches(spark, landing, raw, ("search",))
     with pytest.raises(RuntimeError, match="did not write"):
         ingest.incremental_ingest(spark, landing, raw, str(tmp_path / "checkpoints"), ("search",))
+
+
+def test_a_large_merge_is_cut_into_ranges_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "RANGE_ROWS", 100, raising=False)
+    day, loaded = date(2025, 12, 1), datetime(2025, 12, 2)
+    rows = spark.createDataFrame([(f"v{i}", None, None, None, day, loaded) for i in range(1200)], RAW_VIDEO_SCHEMA)
+    staged = str(tmp_path / "staged")
+    for part in (rows.where("id < 'v5'"), rows):
+        ingest.merge_staged_videos(part, staged)
+    merged = ingest.read_staged_videos(spark, staged)
+    files = merged.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert files[0] < 200 and files[1] == 1200

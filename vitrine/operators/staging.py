@@ -13,6 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows of one range: some 100 MB of staged videos, which a task sorts in memory.
+RANGE_ROWS = 100_000
+
+
+def in_ranges(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df``, which has ``rows`` rows, dealt out by ranges of ``keys``.
+
+    A large table gets more ranges than shuffles have partitions otherwise, so that no range outgrows a task.
+    """
+    ranges = -(-rows // RANGE_ROWS)
+    if ranges > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartitionByRange(ranges, *keys)
+    return df.repartitionByRange(*keys)
+
+
 def snapshot_dedup(df: DataFrame, keys: list[str], order: list[Column], ranged: bool = False) -> DataFrame:
     """One row per ``keys``: the first in ``order``.
 

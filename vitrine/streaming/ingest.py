@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.staging import STG_VIDEO_COLUMNS, snapshot_dedup, stg_videos_with_load_time, survivor_order
+from vitrine.operators.staging import STG_VIDEO_COLUMNS, in_ranges, snapshot_dedup, stg_videos_with_load_time, survivor_order
 from vitrine.sources import pointer
 from vitrine.sources.batches import JSON_OPTIONS, check_entity
 from vitrine.sources.fs import FileSystem
@@ -93,15 +93,19 @@ def merge_staged_videos(batch: DataFrame, staged_path: str) -> None:
     """
     spark = batch.sparkSession
     incoming = stg_videos_with_load_time(batch)
-    dates = [r[0].isoformat() for r in incoming.select("ingested_date").distinct().collect()]
+    counts = incoming.groupBy("ingested_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    dates, rows = [r["ingested_date"].isoformat() for r in counts], sum(r["n"] for r in counts)
     if not dates:
         return
     folders = pointer.current(spark, staged_path)
     stored = [f"{staged_path.rstrip('/')}/{folders[d]}" for d in dates if d in folders]
     candidates = incoming
     if stored:
-        candidates = incoming.unionByName(spark.read.schema(incoming.schema).parquet(*stored))
-    merged = snapshot_dedup(candidates, ["video_id", "ingested_date"], survivor_order())
+        kept = spark.read.schema(incoming.schema).parquet(*stored)
+        candidates, rows = incoming.unionByName(kept), rows + kept.count()
+    # Ranges, so that each task writes one or two dates.
+    keys = ["ingested_date", "video_id"]
+    merged = snapshot_dedup(in_ranges(candidates, keys, rows), keys, survivor_order())
     version = f"merge-{uuid.uuid4().hex}"
     merged.withColumn("day", F.col("ingested_date")).write.partitionBy("day").parquet(f"{staged_path.rstrip('/')}/{version}")
     pointer.switch(spark, staged_path, folders | {d: f"{version}/day={d}" for d in dates})
