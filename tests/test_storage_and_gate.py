@@ -1,10 +1,12 @@
 """Batch landing is write-once and exact; the rebuild's gate blocks later layers on broken staging."""
 
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators import staging
 from vitrine.plans.transform import rebuild_landed_and_complete, run_daily_transform
 from vitrine.session import scratch_path
 from vitrine.sources.batches import BatchExistsError, load_batches, raw_batch_scan, raw_batch_sink
@@ -121,3 +123,12 @@ def test_a_batch_folder_that_appears_meanwhile_is_left_alone(spark, tmp_path):
     assert not fs.move_new(str(tmp_path / "new"), str(tmp_path / "old"))
     assert (tmp_path / "old" / "part").read_text() == "old"
     assert fs.move_new(str(tmp_path / "new"), str(tmp_path / "free")) and (tmp_path / "free" / "part").read_text() == "new"
+
+
+def test_a_large_staging_table_is_sorted_in_ranges_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(staging, "RANGE_ROWS", 100, raising=False)
+    day, loaded = date(2025, 12, 1), datetime(2025, 12, 2)
+    rows = spark.createDataFrame([(f"v{i % 1200}", None, None, None, day, loaded) for i in range(1500)], RAW_VIDEO_SCHEMA)
+    staged = staging.stg_videos(rows, ranged=True)
+    sizes = staged.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] < 200 and sizes[1] == 1200

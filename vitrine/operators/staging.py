@@ -32,10 +32,10 @@ def snapshot_dedup(df: DataFrame, keys: list[str], order: list[Column], ranged:
     """One row per ``keys``: the first in ``order``.
 
     With ``ranged``, each task gets one range of the keys and returns it sorted, so the result can be written in
-    that order without another shuffle.
+    that order without another shuffle. The rows are counted at once for this.
     """
     if ranged:
-        df = df.repartitionByRange(*keys)
+        df = in_ranges(df, keys, df.count())
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_dedup_rank", F.row_number().over(w)).where(F.col("_dedup_rank") == 1).drop("_dedup_rank")
 
