@@ -132,3 +132,8 @@ def test_a_large_staging_table_is_sorted_in_ranges_of_bounded_size(spark, monkey
     staged = staging.stg_videos(rows, ranged=True)
     sizes = staged.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     assert sizes[0] < 200 and sizes[1] == 1200
+
+
+def test_rebuilt_tables_are_stored_with_strong_compression(spark, sf0001, tmp_path):
+    result = run_daily_transform(Tables(spark, sf0001), str(tmp_path))
+    assert all(f.endswith(".zstd.parquet") for table in result.tables.values() for f in table.inputFiles())

@@ -55,7 +55,7 @@ def run_daily_transform(
             writer = df.write.mode("overwrite").partitionBy("ingested_date")
         else:
             writer = df.write.mode("overwrite")
-        writer.parquet(path)
+        writer.option("compression", "zstd").parquet(path)
         df = spark.read.schema(df.schema).parquet(path)  # a table without rows has no file to tell its columns
         written[name] = df
         layers.use(name, df)
