@@ -61,3 +61,18 @@ def test_a_large_merge_is_cut_into_ranges_of_bounded_size(spark, tmp_path, monke
     merged = ingest.read_staged_videos(spark, staged)
     files = merged.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
     assert files[0] < 200 and files[1] == 1200
+
+
+def test_ranges_are_dealt_out_without_reading_the_rows_for_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(staging, "RANGE_ROWS", 100)
+    days = [None, date(2025, 12, 1), date(2025, 12, 2)]
+    keys = [(days[i % 3], None if i % 50 == 0 else f"v{i % 400}") for i in range(1500)]
+    rows = spark.createDataFrame(keys, "ingested_date date, video_id string")
+    dealt = staging.in_ranges(rows, ["ingested_date", "video_id"], staging.rows_per_date(rows))
+    assert "rangepartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()
+    dealt = dealt.withColumn("task", F.spark_partition_id())
+    tasks = dealt.groupBy("ingested_date", "video_id").agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("rows"))
+    assert tasks.agg(F.max("tasks"), F.sum("rows")).first() == (1, 1500)  # a key stays together
+    assert dealt.groupBy("task").count().agg(F.max("count")).first()[0] < 200
+    unknown = staging.in_ranges(rows, ["ingested_date", "video_id"], {days[1]: 500})
+    assert unknown.count() == 1500  # rows of a date that was not counted are kept

stg_videos_incremental: deal out merged rows by counts, not by a sample

Symptom: each merge read the landed files three times and the stored dates three times.
Evidence: the range shuffle first ran its whole input once more to sample the keys, though the merge had already counted the rows. 3,118,127 rows read for 352,711 returned.
Fix: the rows of each snapshot date are counted, and each row gets its range from these counts and a hash of its key, so nothing is sampled. Staging tables of the rebuild are dealt out the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 796 -> 746 s, shuffle 5.57 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 17.96 -> 12.50 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 138 -> 69 MB; at 6 GB of input CPU 3382 -> 3074 s, shuffle 33.26 -> 33.28 GB, spill 0.00 -> 0.00 GB, read 107.72 -> 74.74 GB, longest task 7 -> 36 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 744 -> 751 s, shuffle 5.31 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 17.40 -> 12.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 138 -> 69 MB.

@@ -9,35 +9,62 @@ is pushed below the dedup window to the scan.
 
 from __future__ import annotations
 
+import json
+from datetime import date
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Rows of one range: some 100 MB of staged videos, which a task sorts in memory.
+# Most rows of one range: some 100 MB of staged videos, which a task sorts in memory.
 RANGE_ROWS = 100_000
 
+# Ranges of a small table are not cut below this, so that it does not end in many tiny tasks.
+SMALL_RANGE_ROWS = 10_000
+
+
+def rows_per_date(df: DataFrame) -> dict[date | None, int]:
+    """How many rows each snapshot date has."""
+    counts = df.groupBy("ingested_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r["ingested_date"]: r["n"] for r in counts}
 
-def in_ranges(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
-    """``df``, which has ``rows`` rows, dealt out by ranges of ``keys``.
 
-    A large table gets more ranges than shuffles have partitions otherwise, so that no range outgrows a task.
+def in_ranges(df: DataFrame, keys: list[str], rows: dict[date | None, int]) -> DataFrame:
+    """``df`` dealt out by ranges of snapshot date and a hash of ``keys``; the column ``_range`` numbers them.
+
+    ``rows`` has the rows of each date, so the ranges get equal shares without a sample of ``df``, which would
+    compute all of it once more. A large table gets more ranges than shuffles have partitions otherwise, so
+    that no range outgrows a task.
     """
-    ranges = -(-rows // RANGE_ROWS)
-    if ranges > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartitionByRange(ranges, *keys)
-    return df.repartitionByRange(*keys)
+    spark, total = df.sparkSession, sum(rows.values())
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // SMALL_RANGE_ROWS))
+    ranges = max(1, usual, -(-total // RANGE_ROWS))
+    days = sorted(rows, key=lambda d: (d is not None, d))
+    before = accumulate((rows[d] for d in days), initial=0)
+    places = json.dumps([{"_day": d and d.isoformat(), "_before": n, "_rows": rows[d]} for d, n in zip(days, before)])
+    places = F.from_json(F.lit(places), "array<struct<_day: date, _before: long, _rows: long>>")
+    places = spark.range(1).select(F.inline(places))
+    place = F.col("_before") + F.pmod(F.xxhash64(*keys), F.col("_rows"))
+    return (
+        df.join(F.broadcast(places), F.col("ingested_date").eqNullSafe(F.col("_day")), "left")
+        .withColumn("_range", F.floor(place / F.lit(max(1, -(-total // ranges)))).cast("int"))
+        .drop("_day", "_before", "_rows")
+        .repartitionById(ranges, F.col("_range"))
+    )
 
 
 def snapshot_dedup(df: DataFrame, keys: list[str], order: list[Column], ranged: bool = False) -> DataFrame:
     """One row per ``keys``: the first in ``order``.
 
-    With ``ranged``, each task gets one range of the keys and returns it sorted, so the result can be written in
-    that order without another shuffle. The rows are counted at once for this.
+    With ``ranged``, each task gets one range of the snapshot dates and returns it sorted by ``keys``, so the result can
+    be written by date without another shuffle. The rows are counted at once for this.
     """
     if ranged:
-        df = in_ranges(df, keys, df.count())
+        df, keys = in_ranges(df, keys, rows_per_date(df)), [*keys, "_range"]
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_dedup_rank", F.row_number().over(w)).where(F.col("_dedup_rank") == 1).drop("_dedup_rank")
+    kept = df.withColumn("_dedup_rank", F.row_number().over(w)).where(F.col("_dedup_rank") == 1)
+    return kept.drop("_dedup_rank", "_range")
 
 
 def _counter(c: Column) -> Column:

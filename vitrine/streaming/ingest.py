@@ -16,11 +16,19 @@ and puts them in place in one step; replaying a micro-batch gives the same table
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators.staging import STG_VIDEO_COLUMNS, in_ranges, snapshot_dedup, stg_videos_with_load_time, survivor_order
+from vitrine.operators.staging import (
+    STG_VIDEO_COLUMNS,
+    in_ranges,
+    rows_per_date,
+    snapshot_dedup,
+    stg_videos_with_load_time,
+    survivor_order,
+)
 from vitrine.sources import pointer
 from vitrine.sources.batches import JSON_OPTIONS, check_entity
 from vitrine.sources.fs import FileSystem
@@ -93,8 +101,8 @@ def merge_staged_videos(batch: DataFrame, staged_path: str) -> None:
     """
     spark = batch.sparkSession
     incoming = stg_videos_with_load_time(batch)
-    counts = incoming.groupBy("ingested_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    dates, rows = [r["ingested_date"].isoformat() for r in counts], sum(r["n"] for r in counts)
+    rows = rows_per_date(incoming)
+    dates = [d.isoformat() for d in rows]
     if not dates:
         return
     folders = pointer.current(spark, staged_path)
@@ -102,10 +110,11 @@ def merge_staged_videos(batch: DataFrame, staged_path: str) -> None:
     candidates = incoming
     if stored:
         kept = spark.read.schema(incoming.schema).parquet(*stored)
-        candidates, rows = incoming.unionByName(kept), rows + kept.count()
+        candidates = incoming.unionByName(kept)
+        rows = Counter(rows) + Counter(rows_per_date(kept))
     # Ranges, so that each task writes one or two dates.
     keys = ["ingested_date", "video_id"]
-    merged = snapshot_dedup(in_ranges(candidates, keys, rows), keys, survivor_order())
+    merged = snapshot_dedup(in_ranges(candidates, keys, rows), [*keys, "_range"], survivor_order())
     version = f"merge-{uuid.uuid4().hex}"
     merged.withColumn("day", F.col("ingested_date")).write.partitionBy("day").parquet(f"{staged_path.rstrip('/')}/{version}")
     pointer.switch(spark, staged_path, folders | {d: f"{version}/day={d}" for d in dates})
