@@ -1,12 +1,13 @@
 """Batch landing is write-once and exact; the rebuild's gate blocks later layers on broken staging."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators import staging
+from vitrine.plans.layers import Layers
 from vitrine.plans.transform import rebuild_landed_and_complete, run_daily_transform
 from vitrine.session import scratch_path
 from vitrine.sources.batches import BatchExistsError, load_batches, raw_batch_scan, raw_batch_sink
@@ -137,3 +138,27 @@ def test_a_large_staging_table_is_sorted_in_ranges_of_bounded_size(spark, monkey
 def test_rebuilt_tables_are_stored_with_strong_compression(spark, sf0001, tmp_path):
     result = run_daily_transform(Tables(spark, sf0001), str(tmp_path))
     assert all(f.endswith(".zstd.parquet") for table in result.tables.values() for f in table.inputFiles())
+
+
+def test_a_known_latest_date_is_not_looked_up_in_the_table(spark, sf0001):
+    layers = Layers(Tables(spark, sf0001))
+    want, staged = layers.latest_videos, layers.stg_videos
+    given = Layers(Tables(spark, sf0001))
+    given.use("stg_videos", staged, staged.agg(F.max("ingested_date")).first()[0])
+    for frame in (given.latest_videos, spark.range(1).select(given.as_of)):
+        assert "subquery" not in frame._jdf.queryExecution().executedPlan().toString().lower()
+    assert given.latest_videos.exceptAll(want).count() == 0 and want.exceptAll(given.latest_videos).count() == 0
+    assert spark.range(1).select(given.as_of).first() == spark.range(1).select(layers.as_of).first()
+
+
+def test_noted_counts_are_those_of_the_written_tables(spark, sf0001, tmp_path):
+    tables = Tables(spark, sf0001)
+    last = tables.raw_videos.agg(F.max("ingested_date")).first()[0] + timedelta(days=3)
+    # Repeated rows, rows without a key, and a later snapshot that is incomplete; made up for this test.
+    odd = spark.createDataFrame([(i, None, None, None, last, datetime(2026, 1, 5)) for i in ("v", "v", None)], RAW_VIDEO_SCHEMA)
+    result = rebuild_landed_and_complete(tables.replaced(raw_videos=tables.raw_videos.unionByName(odd)), str(tmp_path))
+    status = {f"{r['run']}/{r['table_name']}": r["row_count"] for r in result.status.collect() if r["status"] == "built"}
+    assert status == {name: df.count() for name, df in result.tables.items()}
+    assert result.tables["landed/stg_videos"].where(F.col("ingested_date") == last).count() == 1
+    run_time = result.as_of.cast("date") == F.date_add(F.lit(last), 1)
+    assert spark.range(1).select(run_time).first()[0]

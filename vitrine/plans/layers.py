quality_gate: note counts and latest dates while the tables are written

Symptom: the rebuild read the raw tables and its own staging tables again and again, 7,219,667 rows for 0.10 GB.
Evidence: after each write the table was read for its row count, every later table searched all staged snapshots for the latest date, and the run time searched the raw videos once more. Ranges of staging rows were sampled by a further full read.
Fix: the row count and the latest snapshot date are observed during the write, so later tables open only the latest date's folder and the run time comes from the staged videos. The ranges come from counts per date, as in the staged merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 794 s, shuffle 4.51 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 138 -> 105 MB; at 6 GB of input CPU 2588 -> 2289 s, shuffle 27.33 -> 27.36 GB, spill 0.00 -> 0.00 GB, read 26.97 -> 15.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 445 -> 478 MB; with hot keys, at 1 GB of input CPU 716 -> 800 s, shuffle 4.49 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.53 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 138 -> 104 MB.

@@ -14,6 +14,7 @@ snapshot: ``rebuild_hour_utc`` on the day after the greatest snapshot date.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -49,11 +50,17 @@ class Layers:
         self.pinned = pinned
         self.ranged = ranged
         self._given: set[str] = set()
+        self._latest: dict[str, Column] = {}
 
-    def use(self, name: str, df: DataFrame) -> None:
-        """Use an already built table (for instance one read back after writing) for layer ``name``."""
+    def use(self, name: str, df: DataFrame, latest: date | None = None) -> None:
+        """Use an already built table (for instance one read back after writing) for layer ``name``.
+
+        ``latest`` is its greatest snapshot date, if that is known; otherwise the table is read for it.
+        """
         self.__dict__[name] = df
         self._given.add(name)
+        if latest is not None:
+            self._latest[name] = F.lit(latest)
 
     # Layers read by several later layers; they are written once when first used as an input.
     SHARED = ("latest_videos", "content_signals", "creator_profiles", "category_demand_daily")
@@ -70,7 +77,9 @@ class Layers:
 
     @cached_property
     def latest_video_date(self) -> Column:
-        """The latest video snapshot date (one scalar subquery shared by every use)."""
+        """The latest video snapshot date (one scalar subquery shared by every use, unless the date is known)."""
+        if "stg_videos" in self._latest:
+            return self._latest["stg_videos"]
         return staging.greatest_date(staging.keyed_dates(self.tables.raw_videos, F.col("id")))
 
     @cached_property
@@ -95,13 +104,13 @@ class Layers:
     @cached_property
     def latest_videos(self) -> DataFrame:
         if "stg_videos" in self._given:
-            return staging.latest_snapshot(self.stg_videos)
+            return staging.latest_snapshot(self.stg_videos, latest=self._latest.get("stg_videos"))
         return staging.latest_snapshot(self.stg_videos, latest=self.latest_video_date)
 
     @cached_property
     def latest_channels(self) -> DataFrame:
         if "stg_channels" in self._given:
-            return staging.latest_snapshot(self.stg_channels)
+            return staging.latest_snapshot(self.stg_channels, latest=self._latest.get("stg_channels"))
         return staging.latest_channels(self.tables.raw_channels)
 
     @cached_property

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.config import DEFAULT_SETTINGS, Settings
@@ -29,6 +29,7 @@ class RebuildResult:
     status: DataFrame
     checks: DataFrame
     tables: dict[str, DataFrame]
+    as_of: Column
 
 
 def _frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
@@ -47,19 +48,23 @@ def run_daily_transform(
     def write(name: str) -> None:
         path = f"{root.rstrip('/')}/{name}"
         df = layers.table(name)
+        # What is needed of the rows later is noted while they are written, so the table is not read again for it.
+        noted = Observation()
+        latest = F.max("ingested_date") if name in STAGING_TABLES else F.lit(None)
+        rows = df.observe(noted, F.count(F.lit(1)).alias("rows"), latest.alias("latest"))
         if name in STAGING_TABLES:
             # Staged snapshots grow by one date a day; partitioning by it lets the
             # latest-snapshot reads of later layers prune to one folder. The layers
             # come in ranges of (date, key), so each task writes one or two date
             # folders instead of a file for every date.
-            writer = df.write.mode("overwrite").partitionBy("ingested_date")
+            writer = rows.write.mode("overwrite").partitionBy("ingested_date")
         else:
-            writer = df.write.mode("overwrite")
+            writer = rows.write.mode("overwrite")
         writer.option("compression", "zstd").parquet(path)
         df = spark.read.schema(df.schema).parquet(path)  # a table without rows has no file to tell its columns
         written[name] = df
-        layers.use(name, df)
-        status.append((name, "built", df.count()))
+        layers.use(name, df, noted.get["latest"])
+        status.append((name, "built", noted.get["rows"]))
 
     for name in STAGING_TABLES:
         write(name)
@@ -69,13 +74,13 @@ def run_daily_transform(
             status.append((name, "skipped", None))
         blocked = skipped_checks(spark, ("intermediate", "marts"))
         checks = _frame(spark, staging, CHECK_SCHEMA).unionByName(blocked)
-        return RebuildResult(_frame(spark, status, STATUS_SCHEMA), checks, written)
+        return RebuildResult(_frame(spark, status, STATUS_SCHEMA), checks, written, layers.as_of)
 
     for name in INTERMEDIATE_TABLES + MART_TABLES:
         write(name)
     later = [tuple(r) for r in gate_rows(written, ("intermediate", "marts")).collect()]
     checks = _frame(spark, staging + later, CHECK_SCHEMA)
-    return RebuildResult(_frame(spark, status, STATUS_SCHEMA), checks, written)
+    return RebuildResult(_frame(spark, status, STATUS_SCHEMA), checks, written, layers.as_of)
 
 
 def complete_records(tables: Tables) -> Tables:
@@ -96,14 +101,13 @@ def rebuild_landed_and_complete(
     The first shows whether the landed data can be trusted. The second gives usable tables even when the gate stops the first.
     ``status`` and ``checks`` begin with the column ``run``; ``tables`` are named ``run/table``.
     """
-    when = Layers(tables, as_of, settings).as_of  # also when the latest rows are incomplete
-    runs = {
-        "landed": run_daily_transform(tables, f"{root.rstrip('/')}/landed", when, settings),
-        "complete": run_daily_transform(complete_records(tables), f"{root.rstrip('/')}/complete", when, settings),
-    }
+    landed = run_daily_transform(tables, f"{root.rstrip('/')}/landed", as_of, settings)
+    # The run time is that of all rows, also when the latest ones are incomplete.
+    complete = run_daily_transform(complete_records(tables), f"{root.rstrip('/')}/complete", landed.as_of, settings)
+    runs = {"landed": landed, "complete": complete}
 
     def joined(part: str) -> DataFrame:
         return union_all([getattr(result, part).select(F.lit(run).alias("run"), "*") for run, result in runs.items()])
 
     written = {f"{run}/{name}": df for run, result in runs.items() for name, df in result.tables.items()}
-    return RebuildResult(joined("status"), joined("checks"), written)
+    return RebuildResult(joined("status"), joined("checks"), written, landed.as_of)
