@@ -162,3 +162,29 @@ def test_noted_counts_are_those_of_the_written_tables(spark, sf0001, tmp_path):
     assert result.tables["landed/stg_videos"].where(F.col("ingested_date") == last).count() == 1
     run_time = result.as_of.cast("date") == F.date_add(F.lit(last), 1)
     assert spark.range(1).select(run_time).first()[0]
+
+
+def test_a_load_parses_each_landed_file_once_and_counts_odd_rows_by_batch(spark, tmp_path):
+    # Landed lines made up for this test: repeats, rows without key or date, a broken line, a date of another batch, blank lines.
+    row, lost = '{"_keyword": "a", "ingested_date": "2025-12-%02d"}', '{"_keyword": "a"}'
+    for day in range(1, 31):
+        folder = tmp_path / "landing" / "search" / "beauty" / f"2025-12-{day:02d}"
+        folder.mkdir(parents=True)
+        for part in range(day % 4):
+            lines = [row % day] * day + [lost, '{"_keyword": ', row % 31, ""]
+            (folder / f"part-{part}.json").write_text("\n".join(lines))
+    before = jobs(spark)
+    loaded = load_batches(spark, str(tmp_path / "landing"), str(tmp_path / "raw"), ("search",))
+    assert jobs(spark) - before <= 4  # one to write; the schema and the size of the table take three
+    want = {date(2025, 12, d): (d + 3) * (d % 4) for d in range(1, 31) if d % 4}
+    assert {r["ingested_date"]: r["rows_loaded"] for r in loaded.collect()} == want
+    assert {r["total_rows"] for r in loaded.collect()} == {sum(want.values())}
+    one = load_batches(spark, str(tmp_path / "landing"), str(tmp_path / "raw"), ("search",), run_date="2025-12-03")
+    assert list(map(tuple, one.collect())) == [("search", date(2025, 12, 3), 18, sum(want.values()) + 18)]
+    empty = load_batches(spark, str(tmp_path / "landing"), str(tmp_path / "raw"), ("search",), run_date="2025-12-04")
+    assert empty.count() == 0
+
+
+def jobs(spark) -> int:
+    """How many jobs the session has started outside of job groups."""
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup())

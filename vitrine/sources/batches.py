daily_ingest_load: count the rows of each batch while they are written

Symptom: loading landed batches parsed every JSON file twice.
Evidence: one pass only counted the rows of each batch, the next one wrote them to the raw table.
Fix: the counts are observed during the write, so the files are parsed once. Rows are still counted by the batch they landed in, also broken lines and rows of another date.
Effect: at 1 GB of input CPU 660 -> 628 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 6.52 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 2344 -> 2159 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 71.99 -> 39.12 GB, longest task 18 -> 33 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 625 -> 626 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 6.52 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -10,9 +10,10 @@ folder is left as it is.
 from __future__ import annotations
 
 import uuid
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,9 +129,15 @@ def load_batches(
             raise RuntimeError(f"{table} is written by the incremental ingest; load batches into another table")
         batch = spark.read.schema(RAW_SCHEMAS[entity]).options(**JSON_OPTIONS).json(folders)
         batch = batch.withColumn("_batch", F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{4}-\d{2}-\d{2})/[^/]*$", 1))
-        added = batch.groupBy(F.to_date("_batch").alias("ingested_date")).agg(F.count(F.lit(1)).alias("rows_loaded"))
-        added = added.collect()
+        # The rows of each batch are counted while they are written, so the files are parsed once. The histogram has more
+        # bins than there are batches, so each batch keeps its own and the heights are exact counts.
+        noted = Observation()
+        day = F.unix_date(F.to_date("_batch")).cast("double")
+        batch = batch.observe(noted, F.histogram_numeric(day, F.lit(len(folders) + 1)).alias("rows_by_day"))
         batch.drop("_batch").write.mode("append").partitionBy("ingested_date").parquet(table)
+        added: Counter[date] = Counter()
+        for part in noted.get["rows_by_day"] or []:  # a day may come in several parts
+            added[date(1970, 1, 1) + timedelta(days=round(part.x))] += round(part.y)
         total = spark.read.parquet(table).count()
-        reports += [(entity, r["ingested_date"], r["rows_loaded"], total) for r in added]
+        reports += [(entity, d, n, total) for d, n in sorted(added.items())]
     return spark.createDataFrame(reports, "entity string, ingested_date date, rows_loaded bigint, total_rows bigint")
